@@ -99,27 +99,43 @@ def delete_insert(spark: SparkSession, source: DataFrame, path: str, schema: T.S
     overwrite_partitions(source.select(*schema.fieldNames()), path, partition_by)
 
 
+def _period_start(day: dt.date, grain: str) -> dt.date:
+    return day.replace(day=1) if grain == "month" else day
+
+
+def _next_period(start: dt.date, grain: str) -> dt.date:
+    if grain == "month":
+        return (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return start + dt.timedelta(days=1)
+
+
 class IntervalTable:
-    """A table partitioned by a date column whose rows are replaced by time interval.
+    """A table partitioned by period (day or month) whose rows are replaced by time interval.
 
     `replace_interval(rows, lo, hi)` makes the table hold exactly `rows` for
     times in [lo, hi) and leaves every other row untouched, including rows
-    outside the interval on its boundary days.  Days inside the interval that
-    receive no rows are emptied.
+    outside the interval in its boundary periods.  Periods inside the
+    interval that receive no rows are emptied.  The partition column holds the
+    first day of the period.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: T.StructType,
-                 time_col: str, date_col: str):
+                 time_col: str, period_col: str, grain: str = "day"):
         self.spark, self.name, self.path = spark, name, path
-        self.schema, self.time_col, self.date_col = schema, time_col, date_col
-        self.columns = [f for f in schema.fieldNames() if f != date_col] + [date_col]
+        self.schema, self.time_col, self.period_col, self.grain = schema, time_col, period_col, grain
+        self.columns = [f for f in schema.fieldNames() if f != period_col] + [period_col]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        create_table_if_absent(spark, path, schema, [date_col])
+        create_table_if_absent(spark, path, schema, [period_col])
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{date_col}`) "
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{period_col}`) "
                   f"LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
+    def period_of(self, col: str):
+        """Partition value (first day of the period) of a time column."""
+        day = F.to_date(col)
+        return F.trunc(day, "month") if self.grain == "month" else day
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.schema.fieldNames())
 
@@ -127,32 +143,37 @@ class IntervalTable:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows]
 
-    def _clear(self, day: dt.date) -> None:
+    def _clear(self, period: dt.date) -> None:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in self.schema.fields if f.name != self.date_col)
+                          for f in self.schema.fields if f.name != self.period_col)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION "
-                       f"(`{self.date_col}` = DATE'{day.isoformat()}') SELECT {nulls} WHERE 1 = 0")
+                       f"(`{self.period_col}` = DATE'{period.isoformat()}') "
+                       f"SELECT {nulls} WHERE 1 = 0")
 
     def replace_interval(self, rows: DataFrame, lo: dt.datetime, hi: dt.datetime,
                          scratch_path: str) -> None:
-        first_day = lo.date()
-        last_day = (hi - dt.timedelta(microseconds=1)).date()
-        existing = [d for d in self.partition_dates() if first_day <= d <= last_day]
+        first = _period_start(lo.date(), self.grain)
+        last = _period_start((hi - dt.timedelta(microseconds=1)).date(), self.grain)
+        existing = [d for d in self.partition_dates() if first <= d <= last]
         lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
         hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
         in_range = (F.col(self.time_col) >= lo_lit) & (F.col(self.time_col) < hi_lit)
         content = rows.select(*self.schema.fieldNames())
-        boundary = [d for d in existing
-                    if d == first_day and lo != dt.datetime.combine(d, dt.time())
-                    or d == last_day and hi != dt.datetime.combine(d + dt.timedelta(days=1), dt.time())]
+
+        def inside(period: dt.date) -> bool:
+            return lo <= dt.datetime.combine(period, dt.time()) and \
+                dt.datetime.combine(_next_period(period, self.grain), dt.time()) <= hi
+
+        boundary = [d for d in existing if not inside(d)]
         if boundary:
-            # Rows of the boundary days outside the interval survive; they are
-            # copied aside before their days are rewritten.
-            carry = self.read().where(F.col(self.date_col).isin(boundary) & ~in_range)
+            # Rows of the boundary periods outside the interval survive; they
+            # are copied aside before their partitions are rewritten.
+            carry = self.read().where(F.col(self.period_col).isin(boundary) & ~in_range)
             carry.write.mode("overwrite").parquet(scratch_path)
             content = content.unionByName(read_parquet_table(self.spark, scratch_path, self.schema))
-        for day in existing:
-            self._clear(day)
+        for period in existing:
+            self._clear(period)
         (content.select(*self.columns).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
-        log.info("%s: replaced [%s, %s); %d existing days cleared", self.name, lo, hi, len(existing))
+        log.info("%s: replaced [%s, %s); %d existing partitions cleared",
+                 self.name, lo, hi, len(existing))

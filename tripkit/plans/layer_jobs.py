@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripkit.operators.quality import run_checks
 from tripkit.operators.tables import read_parquet_table
 from tripkit.plans import layers
-from tripkit.schemas import STAGED_TRIP_SCHEMA, ZONE_REVENUE_SCHEMA
+from tripkit.schemas import DAILY_REPORT_SCHEMA, STAGED_TRIP_SCHEMA, ZONE_REVENUE_SCHEMA
 from tripkit.session import new_run_dir
 from tripkit.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def build_report(spark: SparkSession, tables_dir: str, run: LayerRun) -> DataFra
     report = layers.daily_trip_report(staged, REPORT_START, REPORT_END)
     table = layers.report_table(spark, run.table_name("trips_report"), run.path("trips_report"))
     layers.write_report(spark, report, table, REPORT_START, REPORT_END, run.path("scratch/report"))
-    result = table.read()
+    result = table.read().select(*DAILY_REPORT_SCHEMA.fieldNames())
     for row in layers.run_report_checks(result).where(~F.col("passed")).collect():
         log.warning("report check failed: %s %s: %d", row.column_name, row.check_name,
                     row.violations)

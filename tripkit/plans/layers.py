@@ -155,15 +155,16 @@ STAGING_CHECKS: list[Check] = (
 )
 
 
-def staged_table(spark: SparkSession, name: str, path: str) -> IntervalTable:
-    schema = T.StructType(STAGED_TRIP_SCHEMA.fields + [T.StructField("pickup_date", T.DateType())])
-    return IntervalTable(spark, name, path, schema, "pickup_datetime", "pickup_date")
+def staged_table(spark: SparkSession, name: str, path: str, grain: str = "month") -> IntervalTable:
+    """Staged trips partitioned by pickup month (the unit in which files arrive)."""
+    schema = T.StructType(STAGED_TRIP_SCHEMA.fields + [T.StructField("pickup_period", T.DateType())])
+    return IntervalTable(spark, name, path, schema, "pickup_datetime", "pickup_period", grain)
 
 
 def write_staged(spark: SparkSession, staged: DataFrame, table: IntervalTable, start: str,
                  end: str, scratch: str) -> None:
     """Replace only staged rows with pickup in [start, end)."""
-    rows = staged.withColumn("pickup_date", F.to_date("pickup_datetime"))
+    rows = staged.withColumn("pickup_period", table.period_of("pickup_datetime"))
     table.replace_interval(rows, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
                            scratch)
 
@@ -206,14 +207,16 @@ REPORT_CHECKS: list[Check] = (
 )
 
 
-def report_table(spark: SparkSession, name: str, path: str) -> IntervalTable:
-    # trip_date is both the key's first column and the partition column.
-    return IntervalTable(spark, name, path, DAILY_REPORT_SCHEMA, "trip_date", "trip_date")
+def report_table(spark: SparkSession, name: str, path: str, grain: str = "month") -> IntervalTable:
+    """Daily report rows partitioned by month of trip_date."""
+    schema = T.StructType(DAILY_REPORT_SCHEMA.fields + [T.StructField("trip_period", T.DateType())])
+    return IntervalTable(spark, name, path, schema, "trip_date", "trip_period", grain)
 
 
 def write_report(spark: SparkSession, report: DataFrame, table: IntervalTable,
                  start_date: str, end_date: str, scratch: str) -> None:
     """Replace only report rows whose trip_date is in [start_date, end_date)."""
+    report = report.withColumn("trip_period", table.period_of("trip_date"))
     lo = dt.datetime.fromisoformat(start_date)
     hi = dt.datetime.fromisoformat(end_date)
     table.replace_interval(report, lo, hi, scratch)
