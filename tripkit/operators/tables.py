@@ -173,7 +173,13 @@ class IntervalTable:
             content = content.unionByName(read_parquet_table(self.spark, scratch_path, self.schema))
         for period in existing:
             self._clear(period)
-        (content.select(*self.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
+        # insertInto takes the overwrite mode from the session, not from writer options.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            content.select(*self.columns).write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
         log.info("%s: replaced [%s, %s); %d existing partitions cleared",
                  self.name, lo, hi, len(existing))
