@@ -92,13 +92,16 @@ def ingest_raw_trips(spark: SparkSession, tables_dir: str, raw_path: str,
     """Append raw trips of every month the range touches; report missing files
     and rows per service and file."""
     rows, expected = raw_rows(spark, tables_dir, start, end, services)
-    missing = missing_files(spark, tables_dir, expected)
-    for name in missing:
-        log.warning("month file %s is missing; skipped", name)
     append_rows(rows, raw_path, RAW_PARTITIONS)
     written = read_parquet_table(spark, raw_path, RAW_TRIP_SCHEMA)
+    names = [n for files in expected.values() for n in files]
     counts = {(r["taxi_type"], r["source_file"]): r["count"] for r in
-              written.groupBy("taxi_type", "source_file").count().collect()}
+              written.where(F.col("source_file").isin(names))
+              .groupBy("taxi_type", "source_file").count().collect()}
+    present = {f for _, f in counts}
+    missing = [n for n in names if n not in present]
+    for name in missing:
+        log.warning("month file %s is missing; skipped", name)
     log.info("raw rows per service and file: %s", counts)
     return {"missing_files": missing, "rows_per_file": counts}
 

@@ -26,8 +26,13 @@ QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "reason"]
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line, split at commas outside double quotes."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """Fields of a CSV line, split at commas outside double quotes.
+
+    Lines without a quote take the plain single-character split; only quoted
+    lines pay for the look-ahead.
+    """
+    return F.when(line.contains('"'), F.split(line, FIELD_SEPARATOR, -1)) \
+        .otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
