@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.session import bounded_broadcast
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -22,12 +24,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Most file downloads a broadcast download list may hold.
+MAX_BROADCAST_DOWNLOADS = 200_000
+
+
 def _download_choice(df: DataFrame, pick) -> DataFrame:
-    # The (file, download) pairs are tiny next to the trips: one row per
-    # download after a partially aggregated shuffle.  The semi join lets AQE
-    # broadcast that side from its measured size, so no file's rows are ever
-    # gathered into one task, however large a file is.
+    # The chosen (file, download) pairs number one per file, computed by a
+    # map-side combined aggregate over two dictionary-encoded columns.  Once
+    # their count is checked they are broadcast, so the trips are filtered in
+    # place and no file's rows are ever shuffled into one task.  Beyond the
+    # bound the semi join stays a shuffle join that AQE can split.
     downloads = df.groupBy("source_file").agg(pick("fetched_at").alias("fetched_at"))
+    downloads = bounded_broadcast(downloads, MAX_BROADCAST_DOWNLOADS)
     return df.join(downloads, ["source_file", "fetched_at"], "left_semi")
 
 
