@@ -48,6 +48,7 @@ def test_upsert_of_a_replayed_batch_changes_nothing(spark, sf001):
 
 
 def test_tip_totals_round_half_away_from_zero(spark):
+    # Made-up rides for this test.
     df = spark.createDataFrame([("2024-10-01 00:00:01", 1.25), ("2024-10-01 00:10:00", 1.25),
                                 ("2024-10-01 01:00:00", -2.5)],
                                "t string, tip_amount double")
