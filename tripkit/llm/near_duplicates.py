@@ -8,10 +8,10 @@ these only the rarest are needed (the prefix): two signatures that agree often
 enough must share one of them.  Frequent values are skipped that way.
 
 Texts with equal sets are one class from the start.  Every class first meets the
-smallest class under each of its postings; what is linked then counts as one,
-and only classes that are still apart are compared with each other.  A large
-group of near copies so costs one comparison per member, not one per pair.
-Every link is confirmed on the full sets.
+leaders of its postings; what matches then counts as one candidate group, and
+only classes that are still apart are compared with each other.  A large group
+of near copies so costs one comparison per member, not one per pair.  Within the
+candidate groups links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from tripkit.llm.common import batch, documents, saved
 from tripkit.llm.components import connected_components
 
-RARITY_BUCKETS = 1 << 17
 STEP = np.uint64(0x9E3779B97F4A7C15)
+GROUP_DOCS = 1000
+MATRIX_CELLS = 1 << 22
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -98,42 +99,28 @@ def _coordinate_values(part: pa.RecordBatch, coordinates: int) -> np.ndarray:
     return values.astype(np.uint64) | (np.arange(coordinates, dtype=np.uint64) << np.uint64(32))
 
 
-def _bucket(values: np.ndarray) -> np.ndarray:
-    return ((values * STEP) >> np.uint64(40)) % np.uint64(RARITY_BUCKETS)
-
-
 def post_rare_values(classes: DataFrame, how: Similarity) -> DataFrame:
-    """(value, id): every class under the rarest of its coordinate-value pairs.
+    """(value, id, company): every class under the rarest of its coordinate-value pairs.
 
-    Rarity comes from counts over a fixed number of buckets.  Any order common
-    to all documents gives right results; this one keeps the postings short.
+    Two signatures that agree in `matches` coordinates share one of their
+    `coordinates - matches + 1` rarest values, so the others are skipped.  Values
+    that only one class has take their places in that prefix but need no posting.
+    `company` counts how often the class's values occur; among copies the one
+    nearest to all others has most.
     """
 
-    def count(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RARITY_BUCKETS, np.int64)
-        for part in parts:
-            seen += np.bincount(_bucket(_coordinate_values(part, how.coordinates)).ravel().astype(np.int64),
-                                minlength=RARITY_BUCKETS)
-        used = np.flatnonzero(seen)
-        yield batch(bucket=used, n=seen[used])
-
-    counts = (classes.select("signature").mapInArrow(count, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    rarity = np.zeros(RARITY_BUCKETS, np.uint64)
-    rarity[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    shared = classes.sparkSession.sparkContext.broadcast(rarity)
-    prefix = how.coordinates - how.matches + 1
-
-    def post(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for start in range(0, part.num_rows, 2048):
-                few = part.slice(start, 2048)
-                values = _coordinate_values(few, how.coordinates)
-                order = np.lexsort((values, shared.value[_bucket(values)]), axis=1)[:, :prefix]
-                rare = np.take_along_axis(values, order, axis=1)
-                yield batch(value=rare.ravel().astype(np.int64), id=np.repeat(few["id"].to_numpy(), prefix))
+            values = _coordinate_values(part, how.coordinates)
+            yield batch(value=values.ravel().astype(np.int64), id=np.repeat(part["id"].to_numpy(), how.coordinates))
 
-    return classes.select("id", "signature").mapInArrow(post, "value long, id long")
+    values = classes.select("id", "signature").mapInArrow(spread, "value long, id long")
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (values.join(shared, "value").groupBy("id")
+              .agg(F.sum("n").alias("company"), F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values")))
+    places = F.greatest(F.lit(0), F.size("values") - (how.matches - 1))
+    return (ranked.select("id", "company", F.explode(F.slice("values", F.lit(1), places)).alias("posted"))
+            .select("posted.value", "id", "company"))
 
 
 def with_enough_matches(pairs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
@@ -151,26 +138,70 @@ def with_enough_matches(pairs: DataFrame, classes: DataFrame, how: Similarity) -
             .select("a", "b", "a_signature", "b_signature").mapInArrow(compare, "a long, b long"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets are similar enough."""
-    side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-
-    def compare(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            near = []
-            for a, b in zip(part["a_text"], part["b_text"]):
-                a, b = (shingle_set(t.as_py(), how.shingle) for t in (a, b))
-                shared = len(a) + len(b) - len(np.union1d(a, b))
-                near.append(100 * shared >= how.percent * (len(a) + len(b) - shared) and shared > 0)
-            yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long"))
+def linked_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it reaches over links of at least `percent` similarity."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), sizes)
+    row, column = row[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column, shared = row[order], column[order], np.zeros((n, n), np.float32)
+    width = max(1, MATRIX_CELLS // n)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        some = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((n, width), np.float32)
+        holds[row[some], column[some] - start] = 1
+        shared += holds @ holds.T
+    near = 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes - shared.astype(np.int64))
+    first = np.full(n, -1)
+    for i in range(n):
+        if first[i] < 0:
+            reached = fresh = near[i] & (first < 0)
+            while fresh.any():
+                wider = near[fresh].any(axis=0) & (first < 0)
+                fresh, reached = wider & ~reached, reached | wider
+            first[reached], first[i] = i, i
+    return first
+
+
+def confirmed_links(docs: DataFrame, groups: DataFrame, how: Similarity) -> DataFrame:
+    """(a, b): links confirmed on full sets within candidate `groups` (node, component).
+
+    Groups are compared as a whole, by one matrix product, and give one link per
+    document and not one per pair.  A group of more than `GROUP_DOCS` documents
+    is cut into parts, and every two parts meet in a task of their own.
+    """
+    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_DOCS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    other = F.explode(F.expr("sequence(0, greatest(parts - 2, 0))"))
+    # With parts 0..n-1, part p meets each other part q once, in the task {p, q}.
+    placed = (groups.join(parts, "component").withColumn("part", part).withColumn("other", other)
+              .withColumn("other", F.col("other") + (F.col("other") >= F.col("part")).cast("int"))
+              .select("node", "component", F.when(F.col("parts") > 1, F.xxhash64(
+                  "component", F.least("part", "other"), F.greatest("part", "other"))).alias("task")))
+    placed = saved(placed, "candidate-groups")
+    bins = max(1, placed.count() // GROUP_DOCS)
+    texts = (docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
+             .select("node", "component", "text", F.coalesce("task", F.pmod(F.xxhash64("component"), F.lit(bins))).alias("task")))
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("component", "ascending"), ("node", "ascending")])
+        nodes, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+        borders = np.flatnonzero(np.concatenate([[True], component[1:] != component[:-1], [True]]))
+        found = []
+        for start, end in zip(borders[:-1], borders[1:]):
+            sets = [shingle_set(t.as_py(), how.shingle) for t in rows["text"].slice(start, end - start)]
+            found.append(nodes[start + linked_within(sets, how.percent)])
+        links = pa.table({"a": nodes, "b": np.concatenate(found)})
+        return links.filter(pa.array(nodes != links["b"].to_numpy()))
+
+    return texts.groupBy("task").applyInArrow(link, "a long, b long")
 
 
 def _first_meetings(postings: DataFrame) -> DataFrame:
-    """Per class the one other class that is smallest under most of its postings."""
-    first = postings.groupBy("value").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    """Per class the one leader it meets most often; a value's leader is its class with most company."""
+    leader = F.max(F.struct("company", (-F.col("id")).alias("id")))["id"]
+    first = postings.groupBy("value").agg((-leader).alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     best = F.max(F.struct("collisions", (-F.col("b")).alias("b")))
     return (postings.join(first, "value").where("id <> b").groupBy(F.col("id").alias("a"), "b")
             .agg(F.count("*").alias("collisions")).groupBy("a").agg(best.alias("best"))
@@ -206,11 +237,10 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
                     .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     postings = saved(post_rare_values(classes, how), "postings")
     signatures = classes.select("id", "signature")
-    first = saved(with_enough_matches(_first_meetings(postings), signatures, how), "first-pairs")
-    links = saved(confirmed(first, docs, how), "first-links")
-    apart = _still_apart(postings, connected_components(links))
-    rest = saved(with_enough_matches(apart, signatures, how), "further-pairs")
-    links = links.unionByName(confirmed(rest, docs, how))
+    near = saved(with_enough_matches(_first_meetings(postings), signatures, how), "first-candidates")
+    apart = _still_apart(postings, connected_components(near))
+    near = near.unionByName(saved(with_enough_matches(apart, signatures, how), "further-candidates"))
+    links = confirmed_links(docs, connected_components(near), how)
     components = connected_components(links).select(F.col("node").alias("id"), "component")
     members = classes.join(components, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     return (signed.join(members, "content", "left")
