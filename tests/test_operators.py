@@ -2,6 +2,7 @@ import csv
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +114,17 @@ def test_interval_replace_empties_days_and_keeps_boundary_rows(spark):
         assert got == [1, 2, 30], grain
 
 
+def test_interval_replace_that_fails_leaves_the_table_as_it_was(spark):
+    table, run = _interval_table(spark, "month")
+    span = ts("2024-01-01 00:00:00"), ts("2024-01-11 00:00:00")
+    rows = _rows(spark, table, [("2024-01-02 08:00:00", 1), ("2024-01-20 08:00:00", 2)])
+    table.replace_interval(rows, span[0], ts("2024-02-01 00:00:00"), f"{run}/s1")
+    broken = rows.withColumn("v", F.raise_error(F.lit("made to fail")).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        table.replace_interval(broken, *span, f"{run}/s2")
+    assert sorted(r.v for r in table.read().collect()) == [1, 2]
+
+
 def test_insert_new_keys_is_idempotent_and_keeps_in_source_repeats(spark):
     run = new_run_dir(spark, "test_insert_new")
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])

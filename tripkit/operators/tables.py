@@ -83,6 +83,11 @@ def merge_upsert(spark: SparkSession, source: DataFrame, path: str, schema: T.St
     create_table_if_absent(spark, path, schema, partition_by)
     target = read_parquet_table(spark, path, schema)
     touched = source.select(*partition_by).distinct()
+    # Plain values let the reader skip partitions; a join would scan them all.
+    values = touched.collect()
+    for name in partition_by:
+        known = [r[name] for r in values if r[name] is not None]
+        target = target.where(F.col(name).isin(known) | F.col(name).isNull())
     in_touched = target.join(touched, list(partition_by), "left_semi")
     kept = null_safe_key_join(in_touched, source, list(key), "left_anti")
     content = kept.select(*schema.fieldNames()).unionByName(source.select(*schema.fieldNames()))
@@ -159,6 +164,7 @@ class IntervalTable:
         hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
         in_range = (F.col(self.time_col) >= lo_lit) & (F.col(self.time_col) < hi_lit)
         content = rows.select(*self.schema.fieldNames())
+        carry_path, content_path = f"{scratch_path}/carried", f"{scratch_path}/content"
 
         def inside(period: dt.date) -> bool:
             return lo <= dt.datetime.combine(period, dt.time()) and \
@@ -169,10 +175,13 @@ class IntervalTable:
             # Rows of the boundary periods outside the interval survive; they
             # are copied aside before their partitions are rewritten.
             carry = self.read().where(F.col(self.period_col).isin(boundary) & ~in_range)
-            carry.write.mode("overwrite").parquet(scratch_path)
-            content = content.unionByName(read_parquet_table(self.spark, scratch_path, self.schema))
-        for period in existing:
-            self._clear(period)
+            carry.write.mode("overwrite").parquet(carry_path)
+            content = content.unionByName(read_parquet_table(self.spark, carry_path, self.schema))
+        # The table changes only once the new rows are complete: a computation that
+        # fails leaves it as it was.
+        content.write.mode("overwrite").parquet(content_path)
+        content = read_parquet_table(self.spark, content_path, self.schema)
+        filled = {r[0] for r in content.select(self.period_col).distinct().collect()}
         # insertInto takes the overwrite mode from the session, not from writer options.
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
@@ -181,5 +190,7 @@ class IntervalTable:
             content.select(*self.columns).write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(key, previous)
-        log.info("%s: replaced [%s, %s); %d existing partitions cleared",
-                 self.name, lo, hi, len(existing))
+        emptied = [period for period in existing if period not in filled]
+        for period in emptied:
+            self._clear(period)
+        log.info("%s: replaced [%s, %s); %d partitions emptied", self.name, lo, hi, len(emptied))

@@ -202,13 +202,16 @@ def mart_rows(mart: DataFrame) -> DataFrame:
 
 def zone_revenue_ranking(mart: DataFrame, service_type: str = "Green", lo: str = "2024-01-01",
                          hi: str = "2024-12-31") -> DataFrame:
-    """Pickup zones by one service's revenue over months in [lo, hi]; no limit."""
+    """Pickup zones by one service's revenue over months in [lo, hi]; no limit.
+
+    Revenue is compared in whole cents, so zones with equal revenue are in name order.
+    """
     rows = mart.where((F.col("service_type") == service_type)
                       & F.col("revenue_month").between(F.lit(lo).cast("date"),
                                                        F.lit(hi).cast("date")))
     return (rows.groupBy("pickup_zone")
             .agg(F.sum("revenue_monthly_total_amount").alias("revenue"))
-            .orderBy(F.col("revenue").desc(), F.col("pickup_zone").asc_nulls_last()))
+            .orderBy(F.round("revenue", 2).desc(), F.col("pickup_zone").asc_nulls_last()))
 
 
 def monthly_trip_total(mart: DataFrame, service_type: str = "Green",

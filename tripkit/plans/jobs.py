@@ -8,6 +8,7 @@ the backfilled CSV table, the partitioned trips) build it first.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +37,19 @@ def _same(name: str, a: DataFrame, b: DataFrame) -> DataFrame:
 
 def vendors_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vendors dropped off in a closed range, equal on plain and partitioned tables."""
-    plain = latest_downloads(read_table(spark, tables_dir, "yellow_trips")) \
-        .where(F.col("source_file").isin(loads.YELLOW_2024_FILES))
+    plain = latest_downloads(read_table(spark, tables_dir, "yellow_trips"))
     target = f"{new_run_dir(spark, 'vendors_in_range')}/trips_by_dropoff_day"
-    partitioned = loads.partition_by_dropoff_day(spark, tables_dir, target)
+    partitioned = loads.partition_by_dropoff_day(spark, tables_dir, target, files=None)
     return _same("vendors_in_range", analytics.vendors_in_range(plain),
                  analytics.vendors_in_range(partitioned))
 
 
-def _external_and_native(spark: SparkSession, tables_dir: str, job: str):
+def _external_and_native(spark: SparkSession, tables_dir: str, job: str,
+                         files: Sequence[str] | None = None):
     run = LayerRun(spark, job)
     return loads.materialize_trip_table(spark, tables_dir, run.path("native"),
                                         run.table_name("yellow_external"),
-                                        run.table_name("yellow_native"))
+                                        run.table_name("yellow_native"), files)
 
 
 def distinct_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def trip_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """External table in place plus a native copy; returns the native rows."""
-    external, native = _external_and_native(spark, tables_dir, "materialize_trip_table")
+    external, native = _external_and_native(spark, tables_dir, "materialize_trip_table",
+                                            loads.YELLOW_2024_FILES)
     if external.count() != native.count():
         raise RuntimeError("native copy differs from the external table")
     return native
@@ -153,7 +155,7 @@ def upsert_zone_revenue(spark: SparkSession, tables_dir: str,
     """
     run = LayerRun(spark, "upsert_zone_revenue")
     raw = build_raw(spark, tables_dir, run)
-    latest = raw.where(F.col("source_file") == file_name).agg(F.max("extracted_at")).first()[0]
+    latest = raw.where(F.col("source_file") == file_name).agg(F.max("extracted_at").cast("string")).first()[0]
     before = raw.where(~((F.col("source_file") == file_name)
                          & (F.col("extracted_at") == F.lit(latest).cast("timestamp_ntz"))))
     zones = read_table(spark, tables_dir, "taxi_zones")

@@ -79,6 +79,11 @@ def yellow_file_schema(spark: SparkSession, tables_dir: str, extra: Sequence[str
     return T.StructType([by_name[c] for c in YELLOW_TRIP_COLUMNS] + [by_name[c] for c in extra])
 
 
+def _chosen_files(landed: DataFrame, files: Sequence[str] | None) -> DataFrame:
+    """The rows of the listed files, or all rows without a list."""
+    return landed if files is None else landed.where(F.col("source_file").isin(list(files)))
+
+
 def append_monthly_files(spark: SparkSession, tables_dir: str, target: str,
                          files: Sequence[str] = YELLOW_2024_FILES) -> DataFrame:
     """Append listed files (latest downloads) to one table, conformed by name.
@@ -94,18 +99,17 @@ def append_monthly_files(spark: SparkSession, tables_dir: str, target: str,
 
 def materialize_trip_table(spark: SparkSession, tables_dir: str, native_path: str,
                            external_name: str, native_name: str,
-                           files: Sequence[str] = YELLOW_2024_FILES) -> tuple[DataFrame, DataFrame]:
+                           files: Sequence[str] | None = YELLOW_2024_FILES) -> tuple[DataFrame, DataFrame]:
     """An external table over the landed file in place, and a native copy.
 
     Returns (external rows, native rows), both restricted to the latest
-    download of each listed file.
+    download of each listed file (of every file when `files` is None).
     """
     spark.sql(f"DROP TABLE IF EXISTS {external_name}")
     spark.sql(f"CREATE TABLE {external_name} USING parquet "
               f"LOCATION '{table_path(tables_dir, 'yellow_trips')}'")
     schema = yellow_file_schema(spark, tables_dir, ["source_file"])
-    external = typed(latest_downloads(spark.table(external_name)
-                                      .where(F.col("source_file").isin(list(files)))), schema)
+    external = typed(latest_downloads(_chosen_files(spark.table(external_name), files)), schema)
     spark.sql(f"DROP TABLE IF EXISTS {native_name}")
     external.write.mode("overwrite").option("path", native_path).saveAsTable(native_name)
     native = spark.table(native_name).select(*schema.fieldNames())
@@ -113,14 +117,14 @@ def materialize_trip_table(spark: SparkSession, tables_dir: str, native_path: st
 
 
 def partition_by_dropoff_day(spark: SparkSession, tables_dir: str, target: str,
-                             files: Sequence[str] = YELLOW_2024_FILES) -> DataFrame:
+                             files: Sequence[str] | None = YELLOW_2024_FILES) -> DataFrame:
     """Write the yellow trips partitioned by drop-off date, sorted by vendor inside.
 
     Range partitioning on (date, vendor, drop-off time) spreads a busy day over
     several tasks; each task sorts its rows, so every file is clustered by
     vendor within its date folder.
     """
-    landed = read_table(spark, tables_dir, "yellow_trips").where(F.col("source_file").isin(list(files)))
+    landed = _chosen_files(read_table(spark, tables_dir, "yellow_trips"), files)
     rows = latest_downloads(landed).select(
         *YELLOW_TRIP_COLUMNS, F.to_date("tpep_dropoff_datetime").alias("dropoff_date"))
     laid_out = rows.repartitionByRange("dropoff_date", "VendorID", "tpep_dropoff_datetime") \

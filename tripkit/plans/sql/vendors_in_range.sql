@@ -1,3 +1,2 @@
 SELECT CAST(count(DISTINCT VendorID) AS BIGINT) AS distinct_vendors FROM ({{yellow_latest}})
-WHERE source_file LIKE 'yellow_tripdata_2024-0_.parquet'
-  AND tpep_dropoff_datetime BETWEEN TIMESTAMP '2024-03-01' AND TIMESTAMP '2024-03-15'
+WHERE tpep_dropoff_datetime BETWEEN TIMESTAMP '2024-03-01' AND TIMESTAMP '2024-03-15'

@@ -30,8 +30,9 @@ def first_stop_page(pages: DataFrame) -> int:
     the smallest candidate that is not itself a non-empty page.  One number
     reaches the driver.
     """
-    size = F.json_array_length("body")
-    full = pages.where((F.col("page_number") >= 1) & (F.coalesce(size, F.lit(0)) > 0)) \
+    # A body that is no array is not the end of the data; `read_pages` refuses it.
+    size = F.when(F.col("body").isNotNull(), F.coalesce(F.json_array_length("body"), F.lit(1)))
+    full = pages.where((F.col("page_number") >= 1) & (size > 0)) \
         .select(F.col("page_number").alias("p"))
     candidates = full.select((F.col("p") + 1).alias("p")).unionByName(
         pages.sparkSession.range(1, 2).select(F.col("id").alias("p")))
@@ -40,9 +41,15 @@ def first_stop_page(pages: DataFrame) -> int:
 
 
 def read_pages(pages: DataFrame) -> tuple[DataFrame, int]:
-    """Pages a client would read, and the stop page number."""
+    """Pages a client would read, and the stop page number.
+
+    Reading a page whose body is not a whole JSON array fails the job.
+    """
     stop = first_stop_page(pages)
-    return pages.where((F.col("page_number") >= 1) & (F.col("page_number") < stop)), stop
+    broken = F.raise_error(F.concat(F.lit("body is no JSON array on page "), F.col("page_number").cast("string")))
+    body = F.when(F.json_array_length("body").isNull(), broken).otherwise(F.col("body"))
+    read = pages.where((F.col("page_number") >= 1) & (F.col("page_number") < stop))
+    return read.withColumn("body", body), stop
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ numbers into ranges that executors fetch in parallel.  Rows are
 from __future__ import annotations
 
 import json
+import urllib.error
 import urllib.request
 from dataclasses import dataclass
 
@@ -18,12 +19,14 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
 def fetch_page(url_template: str, page: int, timeout: float = 30.0) -> str | None:
-    """Body of one page, or None when the page does not exist."""
+    """Body of one page, or None when the page does not exist; any other failure is raised."""
     try:
         with urllib.request.urlopen(url_template.format(page=page), timeout=timeout) as resp:
             return resp.read().decode("utf-8")
-    except (FileNotFoundError, urllib.error.URLError):
-        return None
+    except urllib.error.URLError as error:
+        if getattr(error, "code", None) in (404, 410) or isinstance(error.reason, FileNotFoundError):
+            return None
+        raise
 
 
 def is_empty(body: str | None) -> bool:
@@ -71,8 +74,9 @@ class PagedJsonReader(DataSourceReader):
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
             body = fetch_page(self.url, page)
-            if body is not None:
-                yield (page, body)
+            if body is None:
+                raise RuntimeError(f"page {page} has gone missing during the load")
+            yield (page, body)
 
 
 class PagedJsonDataSource(DataSource):
