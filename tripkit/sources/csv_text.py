@@ -127,25 +127,23 @@ def infer_types(lines: DataFrame) -> DataFrame:
     bigint for optionally signed digit strings, else double for decimal
     numbers, else timestamp for 'yyyy-MM-dd HH:mm:ss', else string; string when
     a column has no value.  Only lines with the header's field count count and
-    empty fields are ignored.  Values are reduced per (file, column) inside
-    every map task, so the shuffle carries one row per file column and task.
+    empty fields are ignored.  Values are reduced per (file, field count, place)
+    inside every map task; only these few rows are shuffled and meet the headers.
     """
     fields = lines.select("source_file", "line_no", split_fields(F.col("line")).alias("_f"))
     header = fields.where(F.col("line_no") == 1).dropDuplicates(["source_file"]) \
         .select("source_file", F.col("_f").alias("_names"))
-    data = fields.where(F.col("line_no") != 1).join(
-        header.select("source_file", F.size("_names").alias("_n")), "source_file") \
-        .where(F.size("_f") == F.col("_n"))
-    values = data.select("source_file", F.posexplode("_f").alias("pos", "_raw")) \
-        .select("source_file", "pos", unquote(F.col("_raw")).alias("v")).where(F.col("v").isNotNull())
-    kinds = values.groupBy("source_file", "pos").agg(
+    values = fields.where(F.col("line_no") != 1) \
+        .select("source_file", F.size("_f").alias("_n"), F.posexplode("_f").alias("pos", "_raw")) \
+        .select("source_file", "_n", "pos", unquote(F.col("_raw")).alias("v")).where(F.col("v").isNotNull())
+    kinds = values.groupBy("source_file", "_n", "pos").agg(
         F.bool_and(F.col("v").rlike(INTEGER_TEXT)).alias("_int"),
         F.bool_and(F.col("v").rlike(DECIMAL_TEXT)).alias("_dec"),
         F.bool_and(F.col("v").rlike(TIMESTAMP_TEXT)).alias("_ts"))
-    names = header.select("source_file", F.posexplode("_names").alias("pos", "_name"))
+    names = header.select("source_file", F.size("_names").alias("_n"), F.posexplode("_names").alias("pos", "_name"))
     inferred = (F.when(F.col("_int"), "bigint").when(F.col("_dec"), "double")
                 .when(F.col("_ts"), "timestamp").otherwise("string"))
-    return names.join(kinds, ["source_file", "pos"], "left").select(
+    return names.join(kinds, ["source_file", "_n", "pos"], "left").select(
         "source_file", F.regexp_replace("_name", r'^"(.*)"$', "$1").alias("column_name"),
         inferred.alias("inferred_type"))
 
