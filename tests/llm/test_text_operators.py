@@ -209,6 +209,25 @@ def test_main_text_leaves_page_furniture_out():
     assert [html_text.main_text(x) for x in ("", "<nav>only</nav>", "</p></div>")] == ["", "", ""]
 
 
+LONG = "".join(f"<p>Paragraph {i}, long, and with commas, {'word ' * 60}end.</p>" for i in range(5))
+SHORT = "<p>In short, it works.</p>"
+
+
+@pytest.mark.parametrize("page, ends", [
+    (f"<article><h1>Title</h1><section><div>{LONG}</div></section><section><div>{LONG}</div></section></article>", 10),
+    (f"<article><h1>Title</h1><section>{LONG}</section><section>{SHORT}</section></article>", 5),
+    (f"<main><div><h1>Title</h1></div><div><div>{LONG}</div></div><div><div>{SHORT}</div></div></main>", 5),
+    (f"<div><h1>Title</h1><div>{LONG}</div><div>{SHORT}</div></div>", 5),
+    (f"<div><h1>Title</h1><div><div>{LONG}</div></div><div><div>{LONG}</div></div><div>{SHORT}</div></div>", 10),
+])
+def test_main_text_holds_every_section_of_an_article(page, ends):
+    links = "<div><ul><li><a href=/a>Elsewhere</a></li><li><a href=/b>More</a></li></ul></div>"
+    text = html_text.main_text(f"<body>{links}{page}{links}<footer>Footer</footer></body>")
+    assert text.startswith("Title\n") and text.count("end.") == ends
+    assert ("In short, it works." in text) == (SHORT in page)
+    assert not re.search("Elsewhere|More|Footer", text)
+
+
 def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(600, 24)).astype(np.float32)

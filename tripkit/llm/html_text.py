@@ -2,8 +2,10 @@
 
 Each paragraph passes points for its length and its commas to the elements
 around it, the nearer the more.  An element's points are discounted by the share
-of its text that sits in links.  The best element is the article's container;
-of its siblings those are kept that look like parts of the same article.
+of its text that sits in links.  The best element is the core of the article.
+An article may be spread over several sections, so its container is the highest
+element around the core that holds article text in more than one branch.  Of the
+container's siblings those are kept that look like parts of the same article.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ WHOLE = {"html", "body", "main", "article"}  # never dropped for their class
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr br img".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BOXES = WHOLE | {"div", "section", "#root"}
 # A new element of this kind ends an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -40,13 +43,13 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "skipped", "linked", "points", "length", "link_length")
+    __slots__ = ("tag", "parent", "depth", "skipped", "linked", "points", "prose", "length", "link_length")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.depth = parent.depth + 1 if parent else 0
         self.linked = tag == "a" or bool(parent and parent.linked)
-        self.points, self.length, self.link_length = 0.0, 0, 0
+        self.points, self.prose, self.length, self.link_length = 0.0, 0.0, 0, 0
 
     def is_furniture(self, attrs: list[tuple[str, str | None]]) -> bool:
         given = dict(attrs)
@@ -129,6 +132,30 @@ class PageReader(HTMLParser):
                 self.links += len(data.strip())
 
 
+def around(element: Element | None) -> Iterator[Element]:
+    """The element itself and all that hold it, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def container_of(core: Element) -> Element:
+    """The highest element around `core` that holds article text in several branches.
+
+    An `article` element is one article as a whole.  Outside an `article` or
+    `main` the text beside must amount to a fifth of what is found already; where
+    the page marks neither, any paragraph counts.
+    """
+    top = next((e for e in around(core) if e.tag == "article"), core)
+    marked = next((e for e in around(top) if e.tag in ("article", "main")), None)
+    outside, below = top is marked, top
+    for element in around(top.parent):
+        if element.prose - below.prose > (0.2 * below.prose if outside else 1e-9):
+            top = element
+        outside, below = outside or element is marked, element
+    return top
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by line breaks; empty when the page has none."""
     reader = PageReader()
@@ -139,32 +166,42 @@ def main_text(html: str) -> str:
     for holder, text, links in reader.blocks:
         # A block of links only has nothing to give.
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
-        element = holder if holder.tag in WHOLE | {"div", "section", "#root"} else holder.parent
+        element = holder if holder.tag in BOXES else holder.parent
         distance = 1
         while element:
             element.points += points / distance
             touched[id(element)] = element
             element, distance = element.parent, distance * 2
-        element = holder
-        while element:
+        # Short text that stands in a box by itself is a label rather than a paragraph.
+        is_prose = links < 0.25 * len(text) and holder.tag not in HEADINGS and (
+            holder.tag not in BOXES or len(text) >= 100)
+        for element in around(holder):
             element.length += len(text)
             element.link_length += links
-            element = element.parent
+            element.prose += points if is_prose else 0
     if not touched:
         return ""
     best = max(touched.values(), key=lambda e: (e.score, -e.depth))
 
+    top, path = container_of(best), list(around(best))
+    article = next((e for e in path if e.tag == "article"), best)
+    whole, inside = set(path[:path.index(article) + 1]), set(path[:path.index(top) + 1])
+
     def belongs(holder: Element, text: str, links: int) -> bool:
-        top, below = holder, holder
-        while top and top is not best and top is not best.parent:
-            top, below = top.parent, top
-        if top is best:
+        branch = holder
+        for fork in around(holder):  # where the text's branch leaves the path to the best element
+            if fork in path:
+                break
+            branch = fork
+        if fork in whole:
             return True
-        if not top:
+        if fork not in inside and fork is not top.parent:
             return False
-        # `below` is a sibling of the container, or the text stands beside it.
-        return below.tag in HEADINGS or below.score >= 0.2 * best.score or (
-            below.tag == "p" and links < 0.25 * len(text))
+        if branch.tag in HEADINGS or branch.score >= 0.2 * best.score:
+            return True
+        if fork in inside:
+            return branch.link_length <= 0.5 * branch.length  # not a mere list of links
+        return branch.tag == "p" and links < 0.25 * len(text)
 
     return "\n".join(text for holder, text, links in reader.blocks if belongs(holder, text, links))
 
