@@ -143,6 +143,26 @@ def test_quality_rules_drop_symbol_noise_only(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 20}
 
 
+def test_each_quality_measure_rejects_an_outlier_that_passes_the_base_rules(spark):
+    rng = random.Random(5)
+    word = lambda a, b: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(a, b)))
+    line = lambda n, a=3, b=8: " ".join(word(a, b) for _ in range(n))
+    plain = ["\n".join(line(6) for _ in range(20)) for _ in range(300)]
+    twice, short = line(15), line(3)
+    # Made up for the test: each text is odd in one measure only.
+    odd = {"symbol_share": " ".join(word(1, 6) + "$#" for _ in range(120)), "word_length": line(120, 12, 16),
+           # Repeated lines of three words between others make no repeated run of eight words.
+           "line_repeats": "\n".join(f"{line(9)}\n{short}" for _ in range(10)),
+           "word_repeats": f"{twice} {line(90)} {twice}"}
+    rows = [(i, t, "en", "s") for i, t in enumerate([*plain, *odd.values()])]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    got = {r["row"]["doc_id"]: r for r in judged.collect()}
+    assert all(got[i]["kept"] for i in range(300))
+    for i, measure in enumerate(odd, 300):
+        outside = {m for m in quality.MEASURES if not got[i][f"min_{m}"] <= got[i][m] <= got[i][f"max_{m}"]}
+        assert (got[i]["base_failed"], got[i]["kept"], outside) == (False, False, {measure})
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 40), "en", ["a", "b", "c", None][min(3, i % 9)]) for i in range(3000)]
