@@ -7,10 +7,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripkit.llm import (html_text, mixing, near_duplicates, neighbours, phrases, quality, sharding, substrings,
                          warc, word_bpe)
+from tripkit.llm.common import saved
 from tripkit.llm.components import connected_components
 from tripkit.llm.suffixes import repeated_starts
 from tripkit.session import new_run_dir
@@ -76,6 +79,19 @@ def test_a_candidate_group_in_several_parts_keeps_its_links(spark, docs, monkeyp
     assert links() == whole
 
 
+def test_repeated_rows_and_copies_without_id_survive_deduplication_once(spark):
+    rng = random.Random(6)
+    salad = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 8))) for _ in range(80))
+    once, landed_twice, no_id, mixed = [salad() for _ in range(20)], salad(), salad(), salad()
+    rows = [(i, t) for i, t in enumerate(once)] + [(50, landed_twice)] * 2 + [(None, no_id)] * 3 + [(None, mixed), (70, mixed), (60, mixed)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = saved(stage(spark, docs, ""), "test-stages")
+    assert sorted(map(str, docs.select("doc_id", "text").collect())) == sorted(
+        str(Row(doc_id=i, text=t)) for i, t in [*enumerate(once), (50, landed_twice), (None, no_id), (60, mixed)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(links).collect()} == \

@@ -255,7 +255,18 @@ def word_pair_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without all but the first of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id")
-    return docs.join(saved(dropped, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without all but the first of each near-duplicate group.
+
+    Rows are told apart by a stored number of their own, so repeated rows and
+    copies without doc_id are reduced to one as well.  The first is the one with
+    the smallest doc_id; rows without one come last.
+    """
+    numbered = saved(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")),
+                     "numbered-documents")
+    groups = near_duplicate_groups(numbered.select(F.col("row_key").alias("doc_id"), "row.text"))
+    members = saved(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "group-members")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (members.join(numbered.select("row_key", "row.doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key")))
+    dropped = saved(members.join(first, "row_key", "left_anti").select("row_key"), "near-duplicates")
+    return numbered.join(dropped, "row_key", "left_anti").select("row.*")
