@@ -179,6 +179,16 @@ def test_each_quality_measure_rejects_an_outlier_that_passes_the_base_rules(spar
         assert (got[i]["base_failed"], got[i]["kept"], outside) == (False, False, {measure})
 
 
+def test_quality_limits_do_not_jump_when_a_source_grows(spark):
+    rng = random.Random(7)
+    text = lambda length: " ".join("".join(rng.choice("abcdefgh") for _ in range(length)) for _ in range(25))
+    rows = [(text(4), lang, "growing") for lang, n in (("a", 199), ("b", 201)) for _ in range(n)]
+    rows += [(text(8), lang, "other") for lang in "ab" for _ in range(300)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "text string, lang string, source string"))
+    limits = dict(judged.where("source = 'growing'").select("lang", "max_word_length").distinct().collect())
+    assert abs(limits["a"] - limits["b"]) < 0.2
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 40), "en", ["a", "b", "c", None][min(3, i % 9)]) for i in range(3000)]
