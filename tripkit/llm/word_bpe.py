@@ -2,9 +2,9 @@
 
 Most words of a corpus are a few frequent ones.  Spark splits the texts, counts
 the words and keeps the most frequent in a table of fixed size; each of them is
-encoded once and its ids are joined back at every position where it stands.
-Words outside the table are encoded where they occur, once per task.  Decoding
-joins each id with its piece of the vocabulary.
+encoded once, and every task looks its ids up wherever the word stands.  Words
+outside the table are encoded where they occur, once per task.  Decoding looks
+up each id's piece in the vocabulary.
 
 A text may be split at ASCII white space because the tokenizer drops white
 space and none of its rules reaches across it.
