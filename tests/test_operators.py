@@ -106,10 +106,10 @@ def test_interval_replace_empties_days_and_keeps_boundary_rows(spark):
         table, run = _interval_table(spark, grain)
         first = _rows(spark, table, [("2024-01-01 08:00:00", 1), ("2024-01-02 08:00:00", 2),
                                      ("2024-01-02 18:00:00", 3), ("2024-01-03 08:00:00", 4)])
-        table.replace_interval(first, ts("2024-01-01 00:00:00"), ts("2024-01-04 00:00:00"), f"{run}/s1")
+        table.replace_interval(first, ts("2024-01-01 00:00:00"), ts("2024-01-04 00:00:00"))
         # Recompute noon of the 2nd to the end of the 3rd: the 3rd is now empty.
         second = _rows(spark, table, [("2024-01-02 20:00:00", 30)])
-        table.replace_interval(second, ts("2024-01-02 12:00:00"), ts("2024-01-04 00:00:00"), f"{run}/s2")
+        table.replace_interval(second, ts("2024-01-02 12:00:00"), ts("2024-01-04 00:00:00"))
         got = sorted(r.v for r in table.read().collect())
         assert got == [1, 2, 30], grain
 
@@ -118,10 +118,10 @@ def test_interval_replace_that_fails_leaves_the_table_as_it_was(spark):
     table, run = _interval_table(spark, "month")
     span = ts("2024-01-01 00:00:00"), ts("2024-01-11 00:00:00")
     rows = _rows(spark, table, [("2024-01-02 08:00:00", 1), ("2024-01-20 08:00:00", 2)])
-    table.replace_interval(rows, span[0], ts("2024-02-01 00:00:00"), f"{run}/s1")
+    table.replace_interval(rows, span[0], ts("2024-02-01 00:00:00"))
     broken = rows.withColumn("v", F.raise_error(F.lit("made to fail")).cast("int"))
     with pytest.raises(Exception, match="made to fail"):
-        table.replace_interval(broken, *span, f"{run}/s2")
+        table.replace_interval(broken, *span)
     assert sorted(r.v for r in table.read().collect()) == [1, 2]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,13 +116,18 @@ def _next_period(start: dt.date, grain: str) -> dt.date:
 
 
 class IntervalTable:
-    """A table partitioned by period (day or month) whose rows are replaced by time interval.
+    """A catalog table partitioned by period (day or month) whose rows are replaced by time.
 
     `replace_interval(rows, lo, hi)` makes the table hold exactly `rows` for
     times in [lo, hi) and leaves every other row untouched, including rows
     outside the interval in its boundary periods.  Periods inside the
     interval that receive no rows are emptied.  The partition column holds the
     first day of the period.
+
+    New rows are written once, to a folder of their own.  Only then does the
+    catalog point the replaced periods there, so a computation that fails leaves
+    the table as it was, and the files of other periods are never touched.
+    Folders that the catalog no longer names are left to the table's owner.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: T.StructType,
@@ -130,11 +136,8 @@ class IntervalTable:
         self.schema, self.time_col, self.period_col, self.grain = schema, time_col, period_col, grain
         self.columns = [f for f in schema.fieldNames() if f != period_col] + [period_col]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        create_table_if_absent(spark, path, schema, [period_col])
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{period_col}`) "
-                  f"LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                  f"PARTITIONED BY (`{period_col}`) LOCATION '{path}'")
 
     def period_of(self, col: str):
         """Partition value (first day of the period) of a time column."""
@@ -148,49 +151,44 @@ class IntervalTable:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows]
 
-    def _clear(self, period: dt.date) -> None:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in self.schema.fields if f.name != self.period_col)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION "
-                       f"(`{self.period_col}` = DATE'{period.isoformat()}') "
-                       f"SELECT {nulls} WHERE 1 = 0")
-
-    def replace_interval(self, rows: DataFrame, lo: dt.datetime, hi: dt.datetime,
-                         scratch_path: str) -> None:
+    def replace_interval(self, rows: DataFrame, lo: dt.datetime, hi: dt.datetime) -> None:
         first = _period_start(lo.date(), self.grain)
         last = _period_start((hi - dt.timedelta(microseconds=1)).date(), self.grain)
         existing = [d for d in self.partition_dates() if first <= d <= last]
-        lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
-        in_range = (F.col(self.time_col) >= lo_lit) & (F.col(self.time_col) < hi_lit)
-        content = rows.select(*self.schema.fieldNames())
-        carry_path, content_path = f"{scratch_path}/carried", f"{scratch_path}/content"
 
         def inside(period: dt.date) -> bool:
             return lo <= dt.datetime.combine(period, dt.time()) and \
                 dt.datetime.combine(_next_period(period, self.grain), dt.time()) <= hi
 
         boundary = [d for d in existing if not inside(d)]
+        content = rows.select(*self.columns)
         if boundary:
-            # Rows of the boundary periods outside the interval survive; they
-            # are copied aside before their partitions are rewritten.
-            carry = self.read().where(F.col(self.period_col).isin(boundary) & ~in_range)
-            carry.write.mode("overwrite").parquet(carry_path)
-            content = content.unionByName(read_parquet_table(self.spark, carry_path, self.schema))
-        # The table changes only once the new rows are complete: a computation that
-        # fails leaves it as it was.
-        content.write.mode("overwrite").parquet(content_path)
-        content = read_parquet_table(self.spark, content_path, self.schema)
-        filled = {r[0] for r in content.select(self.period_col).distinct().collect()}
-        # insertInto takes the overwrite mode from the session, not from writer options.
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            content.select(*self.columns).write.insertInto(self.name, overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
-        emptied = [period for period in existing if period not in filled]
-        for period in emptied:
-            self._clear(period)
-        log.info("%s: replaced [%s, %s); %d partitions emptied", self.name, lo, hi, len(emptied))
+            lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+            hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+            in_range = (F.col(self.time_col) >= lo_lit) & (F.col(self.time_col) < hi_lit)
+            content = content.unionByName(self.read().where(F.col(self.period_col).isin(boundary) & ~in_range))
+        self.replace_periods(content, existing)
+
+    def replace_periods(self, rows: DataFrame, periods: Sequence[dt.date]) -> None:
+        """Make `rows` the whole content of their periods and of `periods`."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        (rows.select(*self.columns).hint("rebalance", self.period_col)
+         .write.partitionBy(self.period_col).parquet(folder))
+        written = self.spark.read.schema(self.schema).parquet(folder)
+        filled = {r[0] for r in written.select(self.period_col).distinct().collect()}
+        known = set(self.partition_dates())
+
+        def at(period: dt.date) -> str:
+            return f"PARTITION (`{self.period_col}` = DATE'{period}')"
+
+        def there(period: dt.date) -> str:
+            return f"LOCATION '{folder}/{self.period_col}={period}'"
+
+        for period in sorted(filled & known):
+            self.spark.sql(f"ALTER TABLE {self.name} {at(period)} SET {there(period)}")
+        new, emptied = sorted(filled - known), sorted(set(periods) & known - filled)
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD " + " ".join(f"{at(p)} {there(p)}" for p in new))
+        if emptied:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP " + ", ".join(at(p) for p in emptied))
+        log.info("%s: %d periods replaced, %d emptied", self.name, len(filled), len(emptied))

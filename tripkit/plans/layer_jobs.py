@@ -53,7 +53,7 @@ def build_staged(spark: SparkSession, tables_dir: str, run: LayerRun,
     payments = read_table(spark, tables_dir, "payment_types")
     staged = layers.stage_trips(raw, payments, STAGE_START, STAGE_END)
     table = layers.staged_table(spark, run.table_name("staged_trips"), run.path("staged_trips"))
-    layers.write_staged(spark, staged, table, STAGE_START, STAGE_END, run.path("scratch/staged"))
+    layers.write_staged(spark, staged, table, STAGE_START, STAGE_END)
     result = table.read().select(*STAGED_TRIP_SCHEMA.fieldNames())
     checks = layers.run_staging_checks(result).where(~F.col("passed")).collect()
     for row in checks:
@@ -66,7 +66,7 @@ def build_report(spark: SparkSession, tables_dir: str, run: LayerRun) -> DataFra
     staged = build_staged(spark, tables_dir, run)
     report = layers.daily_trip_report(staged, REPORT_START, REPORT_END)
     table = layers.report_table(spark, run.table_name("trips_report"), run.path("trips_report"))
-    layers.write_report(spark, report, table, REPORT_START, REPORT_END, run.path("scratch/report"))
+    layers.write_report(spark, report, table, REPORT_START, REPORT_END)
     result = table.read().select(*DAILY_REPORT_SCHEMA.fieldNames())
     for row in layers.run_report_checks(result).where(~F.col("passed")).collect():
         log.warning("report check failed: %s %s: %d", row.column_name, row.check_name,

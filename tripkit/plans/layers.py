@@ -165,11 +165,10 @@ def staged_table(spark: SparkSession, name: str, path: str, grain: str = "month"
 
 
 def write_staged(spark: SparkSession, staged: DataFrame, table: IntervalTable, start: str,
-                 end: str, scratch: str) -> None:
+                 end: str) -> None:
     """Replace only staged rows with pickup in [start, end)."""
     rows = staged.withColumn("pickup_period", table.period_of("pickup_datetime"))
-    table.replace_interval(rows, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
-                           scratch)
+    table.replace_interval(rows, dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end))
 
 
 # ------------------------------------------------------------ report layer
@@ -217,12 +216,12 @@ def report_table(spark: SparkSession, name: str, path: str, grain: str = "month"
 
 
 def write_report(spark: SparkSession, report: DataFrame, table: IntervalTable,
-                 start_date: str, end_date: str, scratch: str) -> None:
+                 start_date: str, end_date: str) -> None:
     """Replace only report rows whose trip_date is in [start_date, end_date)."""
     report = report.withColumn("trip_period", table.period_of("trip_date"))
     lo = dt.datetime.fromisoformat(start_date)
     hi = dt.datetime.fromisoformat(end_date)
-    table.replace_interval(report, lo, hi, scratch)
+    table.replace_interval(report, lo, hi)
 
 
 # -------------------------------------------------------------- revenue mart
