@@ -1,9 +1,13 @@
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from tripkit.operators.tables import read_parquet_table
 from tripkit.plans import csv_loads
 from tripkit.session import new_run_dir
 from tripkit.sources import rides
+from tripkit.sources.ride_log import stream_log
 from tripkit.sources.tables import read_table
 from tripkit.streaming import rides as ride_streams
 
@@ -47,6 +51,39 @@ def test_upsert_of_a_replayed_batch_changes_nothing(spark, sf001):
     assert sorted(sink.read().collect()) == first
 
 
+def test_sessions_do_not_depend_on_delivery_order_or_restarts(spark):
+    # Made-up rides: the last ones close gaps between sessions that were sent before.
+    minutes = [0, 4, 9, 20, 21, 40, 58, 63, 200, 14, 15, 49, 53, 45, 9, 26]
+    run = new_run_dir(spark, "test_sessions")
+    rows = [(0, i, dt.datetime(2024, 10, 1, 23, 0) + dt.timedelta(minutes=m),
+             json.dumps({"lpep_pickup_datetime": str(dt.datetime(2024, 10, 1, 23, 0) + dt.timedelta(minutes=m)), "pulocationid": 7}))
+            for i, m in enumerate(minutes)]
+    topic = f"{run}/topic.parquet"
+    spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_time timestamp, value string").write.parquet(topic)
+    stops = [{"0": end} for end in (3, 8, 9, 11, 14, 16)]
+    sink = ride_streams.KeyedSink(spark, f"{run}/sink", ride_streams.STRETCH_SCHEMA, ["pulocationid", "period"], merge_every=2)
+    for known in (stops[:3], stops[:3], stops):
+        stretches = ride_streams.ride_stretches(rides.decode(stream_log(spark, topic, known)))
+        ride_streams.run_to_sink(stretches, sink, f"{run}/checkpoint")
+    start = dt.datetime(2024, 10, 1, 23, 0)
+    got = [((r.session_start - start).seconds // 60, (r.session_end - start).seconds // 60 - 5, r.num_trips)
+           for r in ride_streams.zone_sessions(sink.read()).orderBy("session_start").collect()]
+    expected, last = [], None
+    for m in sorted(minutes):
+        if last is None or m - last > 5:
+            expected.append([m, m, 0])
+        expected[-1][1:] = m, expected[-1][2] + 1
+        last = m
+    assert got == [tuple(e) for e in expected]
+
+
+def test_redeliveries_are_found_within_their_reach_only(spark):
+    values = ["a", "b", "a", "c", "d", "e", "a", None, "a", "f"]  # made up
+    topic = spark.createDataFrame([(p, i, v) for p in (0, 1) for i, v in enumerate(values)], "topic_partition int, msg_offset long, value string")
+    fresh = ride_streams.without_redeliveries(topic, reach=3, stretch=4).collect()
+    assert sorted((r.topic_partition, r.msg_offset) for r in fresh) == [(p, i) for p in (0, 1) for i in (0, 1, 3, 4, 5, 6, 7, 9)]
+
+
 def test_tip_totals_round_half_away_from_zero(spark):
     # Made-up rides for this test.
     df = spark.createDataFrame([("2024-10-01 00:00:01", 1.25), ("2024-10-01 00:10:00", 1.25),

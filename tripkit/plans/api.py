@@ -14,6 +14,7 @@ from tripkit.operators.tables import (append_rows, create_table_if_absent, read_
 from tripkit.schemas import API_TRIP_COLUMNS
 from tripkit.session import new_run_dir
 from tripkit.sources.api_pages import page_records, read_pages
+from tripkit.sources.paged_api import fetch_pages
 from tripkit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,21 @@ def load_api_trips(spark: SparkSession, pages: DataFrame, table_path: str) -> di
     return report
 
 
+def load_api_from_url(spark: SparkSession, url_template: str, table_path: str, pages_path: str) -> DataFrame:
+    """Replace the trip table with the records of a live API, unless a page failed.
+
+    Returns (page_number, status, num_records, body_md5) of every page up to the end of the
+    data.  One failed page leaves the table as it was.
+    """
+    pages = fetch_pages(spark, url_template, pages_path)
+    failed = pages.where("status = 'failed'").count()
+    if failed:
+        log.error("API load failed: %d pages of %s", failed, url_template)
+    else:
+        replace_table(page_records(pages).select(*API_TRIP_COLUMNS), table_path)
+    return pages.select("page_number", "status", "num_records", "body_md5")
+
+
 def load_api_since_cursor(spark: SparkSession, pages: DataFrame, table_path: str,
                           initial_cursor: str = "2009-06-01 00:00:00") -> dict:
     """Append API trips whose drop-off is not older than the stored cursor.

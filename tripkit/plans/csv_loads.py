@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +19,11 @@ from tripkit.functions.text import fingerprint
 from tripkit.functions.time import months_touched
 from tripkit.operators.tables import (append_rows, create_table_if_absent, read_parquet_table,
                                       replace_table)
-from tripkit.schemas import CSV_SCHEMAS, PICKUP, DROPOFF, YELLOW_CSV_ANALYTIC_SCHEMA
+from tripkit.schemas import (CSV_SCHEMAS, DROPOFF, GREEN_CSV_ANALYTIC_SCHEMA, PICKUP, SERVICES,
+                             YELLOW_CSV_ANALYTIC_SCHEMA)
 from tripkit.sources.csv_text import parse_lines
 from tripkit.sources.tables import month_file_name
+from tripkit.sources.trip_files import numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +68,10 @@ def load_month_idempotent(spark: SparkSession, lines: DataFrame, target_path: st
     replace_table(with_fingerprint(valid, service).select(*schema.fieldNames()), stage_path)
     staged = read_parquet_table(spark, stage_path, schema)
     seen = read_parquet_table(spark, target_path, schema).select("unique_row_id")
+    written = Observation("new rows")
     new_rows = staged.join(seen, "unique_row_id", "left_anti")
-    inserted = new_rows.count()
-    append_rows(new_rows, target_path)
+    append_rows(new_rows.observe(written, F.count(F.lit(1)).alias("rows")), target_path)
+    inserted = written.get["rows"]
     log.info("%s: %d rows inserted into %s", file_name, inserted, target_path)
     return inserted
 
@@ -95,11 +98,10 @@ def backfill_months(spark: SparkSession, lines: DataFrame, target_path: str,
     earliest = unseen.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
     new_rows = unseen.join(earliest, ["unique_row_id", "filename"], "left_semi") \
         .select(*schema.fieldNames())
-    append_rows(new_rows, target_path)
-    table = read_parquet_table(spark, target_path, schema)
-    per_file = {r["filename"]: r["count"] for r in
-                table.where(F.col("filename").isin(names)).groupBy("filename").count().collect()}
-    log.info("backfill %s..%s rows per file: %s", first, last, per_file)
+    inserted = Observation("new rows")
+    append_rows(new_rows.observe(inserted, *[F.count_if(F.col("filename") == name).alias(name) for name in names]), target_path)
+    per_file = {name: n for name, n in inserted.get.items() if n}
+    log.info("backfill %s..%s rows inserted per file: %s", first, last, per_file)
     return per_file
 
 
@@ -122,13 +124,44 @@ def parse_trip_csv(spark: SparkSession, lines: DataFrame, quarantine_path: str,
                    file_name: str = "yellow_tripdata_2023-10.csv",
                    schema: T.StructType = YELLOW_CSV_ANALYTIC_SCHEMA) -> DataFrame:
     """Typed rows of one CSV file; invalid lines quarantined with file, number and text."""
-    valid, invalid = parse_lines(lines.where(F.col("source_file") == file_name), schema)
-    quarantine(invalid, quarantine_path)
-    bad = spark.read.parquet(quarantine_path).count()
-    log.info("%s: %d invalid lines quarantined", file_name, bad)
+    own = lines.where(F.col("source_file") == file_name)
+    valid, invalid = parse_lines(own, schema)
+    seen = Observation("invalid lines")
+    quarantine(invalid.observe(seen, F.count(F.lit(1)).alias("lines")), quarantine_path)
+    bad = seen.get["lines"]
+    log.info("%s: %d valid lines, %d invalid ones quarantined", file_name,
+             own.where("line_no <> 1").count() - bad, bad)
     return valid.select(*schema.fieldNames())
 
 
+ANALYTIC_SCHEMAS = {"yellow": YELLOW_CSV_ANALYTIC_SCHEMA, "green": GREEN_CSV_ANALYTIC_SCHEMA}
+
+
+def load_csv_files(spark: SparkSession, folder: str, table_path: str, quarantine_path: str, lines_path: str) -> DataFrame:
+    """Load a folder of plain and gzip CSV files of both services into one typed table.
+
+    Each row keeps its file and line number.  Invalid lines are quarantined; returns the
+    number of valid and invalid lines per file.
+    """
+    lines = numbered_lines(spark, folder, lines_path)
+    for service in SERVICES:
+        own = lines.where(F.col("source_file").startswith(f"{service}_"))
+        valid, invalid = parse_lines(own, ANALYTIC_SCHEMAS[service])
+        append_rows(valid.select(
+            "source_file", F.col("line_no").alias("line_number"), F.lit(service).alias("taxi_type"),
+            F.col("VendorID").alias("vendor_id"), F.col(PICKUP[service]).alias("pickup_datetime"),
+            F.col(DROPOFF[service]).alias("dropoff_datetime"), F.col("PULocationID").alias("pu_location_id"),
+            F.col("DOLocationID").alias("do_location_id"), "passenger_count", "trip_distance", "payment_type",
+            "fare_amount", "tip_amount", "total_amount"), table_path)
+        quarantine(invalid, quarantine_path)
+    counts = [spark.read.parquet(path).groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
+              for path, name in ((table_path, "valid_lines"), (quarantine_path, "invalid_lines"))]
+    report = counts[0].join(counts[1], "source_file", "full").fillna(0)
+    for row in report.orderBy("source_file").collect():
+        log.info("%s: %d valid lines, %d invalid", row.source_file, row.valid_lines, row.invalid_lines)
+    return report
+
+
 def rows_by_source_file(table: DataFrame, pattern: str = "2023-11") -> DataFrame:
     """Loaded rows whose file name contains `pattern` (case-sensitive substring)."""
     return table.where(F.col("filename").contains(pattern)).agg(F.count(F.lit(1)).alias("rows"))

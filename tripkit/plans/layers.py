@@ -15,7 +15,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,31 +75,19 @@ def raw_rows(spark: SparkSession, tables_dir: str, start: str, end: str,
     return out, expected
 
 
-def missing_files(spark: SparkSession, tables_dir: str, expected: dict[str, list[str]]) -> list[str]:
-    """Expected month files that no row of the service's table comes from."""
-    missing = []
-    for service, names in expected.items():
-        landed = read_table(spark, tables_dir, TRIP_TABLES[service])
-        seen = {r[0] for r in landed.where(F.col("source_file").isin(names))
-                .select("source_file").distinct().collect()}
-        missing += [n for n in names if n not in seen]
-    return missing
-
-
 def ingest_raw_trips(spark: SparkSession, tables_dir: str, raw_path: str,
                      start: str = "2024-01-01", end: str = "2024-06-30",
                      services: Sequence[str] = SERVICES) -> dict:
     """Append raw trips of every month the range touches; report missing files
     and rows per service and file."""
     rows, expected = raw_rows(spark, tables_dir, start, end, services)
-    append_rows(rows, raw_path, RAW_PARTITIONS)
-    written = read_parquet_table(spark, raw_path, RAW_TRIP_SCHEMA)
     names = [n for files in expected.values() for n in files]
-    counts = {(r["taxi_type"], r["source_file"]): r["count"] for r in
-              written.where(F.col("source_file").isin(names))
-              .groupBy("taxi_type", "source_file").count().collect()}
-    present = {f for _, f in counts}
-    missing = [n for n in names if n not in present]
+    appended = Observation("appended rows")
+    append_rows(rows.observe(appended, *[F.count_if(F.col("source_file") == n).alias(n) for n in names]),
+                raw_path, RAW_PARTITIONS)
+    counts = {(service, name): appended.get[name] for service, files in expected.items()
+              for name in files if appended.get[name]}
+    missing = [name for name in names if not appended.get[name]]
     for name in missing:
         log.warning("month file %s is missing; skipped", name)
     log.info("raw rows per service and file: %s", counts)

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit.functions.time import months_touched
 from tripkit.operators.quality import Check, not_null, run_checks
 from tripkit.operators.tables import (append_rows, create_table_if_absent, delete_insert,
                                       read_parquet_table, replace_table)
-from tripkit.schemas import (PAYMENT_LOOKUP_SCHEMA, TRIP_COLUMNS, TRIP_TABLES,
+from tripkit.schemas import (PAYMENT_LOOKUP_SCHEMA, SERVICES, TRIP_COLUMNS, TRIP_TABLES,
                              YELLOW_MONTH_TABLE_SCHEMA, YELLOW_TRIP_COLUMNS, ZONE_SCHEMA)
 from tripkit.sources.tables import (first_downloads, latest_downloads, month_file_name,
                                     read_table, table_path)
+from tripkit.sources.trip_files import read_month_files
 
 log = logging.getLogger(__name__)
 
@@ -218,3 +220,32 @@ def reload_reissued_file(spark: SparkSession, tables_dir: str, target: str,
     newest = latest_downloads(landed.where(F.col("source_file") == file_name))
     delete_insert(spark, typed(newest, schema), target, schema, ["source_file"])
     return read_parquet_table(spark, target, schema)
+
+
+# Target columns of the month files of both services: the names each may have, and its type.
+MONTH_FILE_COLUMNS = {
+    "vendor_id": (["VendorID"], T.IntegerType()),
+    "pickup_datetime": (["tpep_pickup_datetime", "lpep_pickup_datetime"], T.TimestampNTZType()),
+    "dropoff_datetime": (["tpep_dropoff_datetime", "lpep_dropoff_datetime"], T.TimestampNTZType()),
+    "pu_location_id": (["PULocationID"], T.IntegerType()), "do_location_id": (["DOLocationID"], T.IntegerType()),
+    "passenger_count": (["passenger_count"], T.LongType()), "ratecode_id": (["RatecodeID"], T.LongType()),
+    "payment_type": (["payment_type"], T.LongType()),
+    **{name: ([name], T.DoubleType()) for name in
+       ("trip_distance", "fare_amount", "total_amount", "congestion_surcharge", "airport_fee")}}
+
+
+def load_month_files(spark: SparkSession, folder: str, table_path: str, start: str, end: str) -> list[str]:
+    """Load the monthly Parquet files of both services in `folder` as one table.
+
+    Column types, names and order may drift from month to month.  Returns the month files
+    of [start, end] that are missing.
+    """
+    rows = read_month_files(spark, folder, MONTH_FILE_COLUMNS)
+    service = F.regexp_extract("source_file", r"^([a-z]+)_", 1)
+    replace_table(rows.select(service.alias("taxi_type"), "source_file", *MONTH_FILE_COLUMNS), table_path)
+    found = {r[0] for r in spark.read.parquet(table_path).select("source_file").distinct().collect()}
+    missing = [name for service in SERVICES for month in months_touched(start, end)
+               if (name := month_file_name(service, month)) not in found]
+    for name in missing:
+        log.warning("month file %s is missing", name)
+    return missing

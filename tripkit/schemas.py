@@ -80,6 +80,12 @@ YELLOW_CSV_ANALYTIC_SCHEMA = ddl(
     "extra DOUBLE, mta_tax DOUBLE, tip_amount DOUBLE, tolls_amount DOUBLE, "
     "improvement_surcharge DOUBLE, total_amount DOUBLE, congestion_surcharge DOUBLE")
 
+# Green CSV typed for analysis in the same way.
+GREEN_CSV_ANALYTIC_SCHEMA = T.StructType([
+    T.StructField(f.name, f.dataType if isinstance(f.dataType, (T.DoubleType, T.TimestampNTZType))
+                  or f.name == "store_and_fwd_flag" else T.LongType())
+    for f in GREEN_CSV_SCHEMA.fields])
+
 # Yellow month table loaded from Parquet with declared 64-bit codes.
 YELLOW_MONTH_TABLE_SCHEMA = ddl(
     "VendorID BIGINT, tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, "
