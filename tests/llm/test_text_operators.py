@@ -206,14 +206,15 @@ def test_water_filling_shares_out_the_excess():
     assert mixing.fill_to_weights([], []) == []
 
 
-@pytest.mark.parametrize("table_words", [0, 50, 10_000])
-def test_encoding_equals_the_tokenizer_on_whole_texts(docs, texts, table_words):
+@pytest.mark.parametrize("bytes_at_once", [1, 300, 1 << 20])
+def test_encoding_equals_the_tokenizer_on_whole_texts(docs, texts, bytes_at_once, monkeypatch):
+    monkeypatch.setattr(word_bpe, "BUCKET_BYTES", bytes_at_once * 40)
     definition = word_bpe.read_definition(os.environ["TOKENIZER_DIR"])
     whole, expected = word_bpe.load_tokenizer(definition), {}
     for i, text in texts.items():
         ids = whole.encode(text or "", add_special_tokens=False).ids
         expected[i] = (ids, whole.decode(ids, skip_special_tokens=False))
-    assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in word_bpe.encode_texts(docs, definition, table_words).collect()} == expected
+    assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in word_bpe.encode_texts(saved(docs, "texts"), definition).collect()} == expected
 
 
 def test_shards_are_even_gapless_and_complete(spark):
