@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes the documents its predecessor kept and is written to the shared
-work area before the next one starts, so a run that fails resumes from files.
+work area before the next one starts, so an executor lost later costs a re-read of
+its files, not the stages before.
 """
 
 from __future__ import annotations
