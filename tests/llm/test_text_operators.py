@@ -260,6 +260,17 @@ LONG = "".join(f"<p>Paragraph {i}, long, and with commas, {'word ' * 60}end.</p>
 SHORT = "<p>In short, it works.</p>"
 
 
+@pytest.mark.parametrize("wrapper", ["<form action='/x'>", "<div class='long-form'>", "<div class='page has-sidebar'>",
+                                     "<div>" * 5000, "<section><p>Opening, " * 5000])
+def test_main_text_survives_deep_pages_and_wrappers_named_like_furniture(wrapper):
+    paragraph = "<p>A paragraph of some length, with commas, that any reader would call prose rather than a label.</p>"
+    page = (f"<body><nav>Menu</nav>{wrapper}<h2>Title</h2>{paragraph * 4}<div class='sidebar'><p>Beside.</p></div>"
+            f"<div class='comments'>{paragraph.replace('reader', 'commenter') * 30}</div>")
+    text = html_text.main_text(page)
+    assert text.count("any reader would") == 4 and "Title" in text
+    assert not any(word in text for word in ("Menu", "Beside", "commenter"))
+
+
 @pytest.mark.parametrize("page, ends", [
     (f"<article><h1>Title</h1><section><div>{LONG}</div></section><section><div>{LONG}</div></section></article>", 10),
     (f"<article><h1>Title</h1><section>{LONG}</section><section>{SHORT}</section></article>", 5),

@@ -19,7 +19,7 @@ RUN_LENGTH = 8
 SELECTED = 2
 ORDERS = 64
 DIGITS = 4
-POSITIONS_PER_STEP = 1 << 11
+POSITIONS_PER_STEP = 1 << 12
 
 _ODD = np.random.default_rng(11).integers(0, 1 << 63, ORDERS + RUN_LENGTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS, _STEPS = _ODD[:ORDERS, None].astype(np.uint32), _ODD[ORDERS:]
@@ -33,13 +33,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(text: str) -> np.ndarray:
-    """One hash per run of `RUN_LENGTH` code points; a shorter text is one run."""
+    """One hash per run of `RUN_LENGTH` code points; a shorter text is one run.
+
+    Hashes of runs twice as long are made from those of their halves.
+    """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    width = min(RUN_LENGTH, len(points))
-    count = len(points) - width + 1
-    hashes = np.full(count, width, dtype=np.uint64)
-    for i in range(width):
-        hashes = (hashes + points[i:i + count]) * _STEPS[3]
+    hashes, half = points + np.uint64(1), 1  # 0 is left for what a short text lacks
+    if len(hashes) < RUN_LENGTH:
+        hashes = np.pad(hashes, (0, RUN_LENGTH - len(hashes)))
+    while half < RUN_LENGTH:
+        hashes = hashes[:-half] * _STEPS[half] + hashes[half:]
+        half *= 2
     return _mixed(hashes)
 
 
@@ -62,21 +66,23 @@ def smallest_positions(numbered: np.ndarray) -> np.ndarray:
     """Per random order the positions of the `SELECTED` smallest runs, in text order.
 
     An order ranks runs by the upper half of their hash times an odd factor.  The text is
-    read in steps, so memory does not grow with text length times orders.
+    read in steps, so memory does not grow with text length times orders; of each step only
+    its smallest runs are kept.
     """
-    values, places = np.empty((ORDERS, 0), dtype=np.uint32), np.empty((ORDERS, 0), dtype=np.int64)
-    numbered = (numbered >> np.uint64(32)).astype(np.uint32)
-    rows = np.arange(ORDERS)
-    for start in range(0, len(numbered), POSITIONS_PER_STEP):
-        block = numbered[None, start:start + POSITIONS_PER_STEP] * _FACTORS
+    high, rows = (numbered >> np.uint64(32)).astype(np.uint32), np.arange(ORDERS)
+    values, places = [], []
+    for start in range(0, len(high), POSITIONS_PER_STEP):
+        block = high[start:start + POSITIONS_PER_STEP] * _FACTORS
         for _ in range(min(SELECTED, block.shape[1])):
             at = block.argmin(axis=1)
-            values = np.column_stack([values, block[rows, at]])
-            places = np.column_stack([places, at + start])
+            values.append(block[rows, at])
+            places.append(at + start)
             block[rows, at] = np.iinfo(np.uint32).max
-        best = np.argsort(values, axis=1, kind="stable")[:, :SELECTED]
-        values, places = np.take_along_axis(values, best, 1), np.take_along_axis(places, best, 1)
-    return np.sort(places, axis=1)
+    places = np.array(places)
+    if len(places) > SELECTED:
+        best = np.argsort(np.array(values), axis=0, kind="stable")[:SELECTED]
+        places = places[best, rows]
+    return np.sort(places, axis=0).T
 
 
 def fingerprint(text: str | None) -> str:
