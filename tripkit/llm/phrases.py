@@ -3,9 +3,9 @@
 A passage is a run of at least `window` words.  From every stretch of that
 length one short phrase is chosen by its hash, so documents that share the
 stretch choose the same phrase.  Phrases chosen in two documents or more are
-confirmed as recurring.  Documents are dealt out to shards; each shard compiles
-an Aho-Corasick automaton of the recurring phrases its documents may hold and
-runs all its texts through it.  The windows around the hits are then compared by
+confirmed as recurring; only their hashes are counted.  Documents are dealt out to
+shards; each shard compiles an Aho-Corasick automaton of the recurring phrases its
+documents chose and runs all its texts through it.  The windows around the hits are then compared by
 hash over the whole corpus, which settles what is removed.
 """
 
@@ -25,7 +25,7 @@ from tripkit.llm.common import batch, documents, saved
 from tripkit.llm.rolling import prefix_sums, sliding_minima, span_hashes, window_hashes
 
 WINDOW = 50
-PHRASE = 4
+PHRASE = 16  # shorter ones recur by accident
 DOCS_PER_SHARD = 500
 RUNS = "array<struct<start: int, content: long, windows: array<long>>>"
 
@@ -38,30 +38,30 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def chosen_phrases(words: list[bytes], window: int) -> set[bytes]:
-    """The phrases with the smallest hash of every `window` words, each written out."""
+def chosen_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases with the smallest hash of every `window` words: their hashes and places."""
     if len(words) < window:
-        return set()
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     phrases = window_hashes(prefix_sums(_hashes(words)), PHRASE)
-    least = sliding_minima(phrases, window - PHRASE + 1)
-    places = np.flatnonzero(np.isin(phrases, np.unique(least)))
-    return {b" ".join(words[i:i + PHRASE]) for i in places.tolist()}
+    least = np.unique(sliding_minima(phrases, window - PHRASE + 1))
+    places = np.flatnonzero(np.isin(phrases, least))
+    return phrases[places], places
 
 
 def recurring_phrases(docs: DataFrame, window: int) -> DataFrame:
-    """(shard, phrase) of the phrases that two documents chose, for every shard that has them."""
+    """(shard, phrase) of the phrase hashes that two documents chose, for every shard that has them."""
 
     def choose(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for start in range(0, part.num_rows, 256):
                 few = part.slice(start, 256)
-                phrases = [list(chosen_phrases(_words(t), window)) for t in few["text"].to_pylist()]
-                row = np.repeat(np.arange(len(phrases)), [len(p) for p in phrases])
-                yield batch(phrase=pa.array([p for some in phrases for p in some], pa.binary()),
-                            doc_id=few["doc_id"].take(pa.array(row)), shard=few["shard"].take(pa.array(row)))
+                phrases = [np.unique(chosen_phrases(_words(t), window)[0]) for t in few["text"].to_pylist()]
+                row = pa.array(np.repeat(np.arange(len(phrases)), [len(p) for p in phrases]))
+                yield batch(phrase=pa.array(np.concatenate(phrases).astype(np.int64)),
+                            doc_id=few["doc_id"].take(row), shard=few["shard"].take(row))
 
     return (docs.where("doc_id IS NOT NULL").select("doc_id", "shard", "text")
-            .mapInArrow(choose, "phrase binary, doc_id long, shard int")
+            .mapInArrow(choose, "phrase long, doc_id long, shard int")
             .groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                    F.collect_set("shard").alias("shards"))
             .where("first < last").select(F.explode("shards").alias("shard"), "phrase"))
@@ -89,8 +89,12 @@ def runs_at_hits(words: list[bytes], hits: np.ndarray, window: int) -> list[dict
 def locate_phrases(window: int):
     def locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in phrases["phrase"].to_pylist():
-            automaton.add_word(f" {phrase.decode()} ")
+        recurring = phrases["phrase"].to_numpy().astype(np.uint64)
+        for text in docs["text"].to_pylist() if len(recurring) else []:
+            words = _words(text)
+            chosen, places = chosen_phrases(words, window)
+            for i in places[np.isin(chosen, recurring)].tolist():
+                automaton.add_word(f" {b' '.join(words[i:i + PHRASE]).decode()} ")
         if len(automaton):
             automaton.make_automaton()
         rows = []
