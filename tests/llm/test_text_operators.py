@@ -226,6 +226,19 @@ def test_shards_are_even_gapless_and_complete(spark):
     assert sorted(r["id"] for r in got) == sorted(i % 400 for i in range(1003))
 
 
+def test_every_row_reaches_every_shard_and_slot_alike(spark):
+    rows = spark.range(48).select("id")
+    places = [[(r["shard"], r["slot"]) for r in sharding.shuffle_into_shards(rows, ["id"], 3, seed, 8).orderBy("id").collect()]
+              for seed in range(24)]
+    shards = np.array([[shard for shard, _ in run] for run in places])
+    slots = np.array([[slot for _, slot in run] for run in places])
+    assert all((np.bincount(run) == 16).all() for run in shards)
+    # 48 rows in 24 runs: the means of rows and of runs stray little from the middle.
+    assert abs(slots.mean(axis=0) - 7.5).max() < 5 * 4.61 / 24 ** 0.5
+    assert abs(np.corrcoef(np.arange(48), slots.mean(axis=0))[0, 1]) < 0.6
+    assert len({tuple(run) for run in shards.tolist()}) == 24
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_spread():
     rng, (good, bad, taken) = np.random.default_rng(0), (600, 1400, 900)
     draws = np.array([sharding.draw_hypergeometric(rng, good, bad, taken) for _ in range(4000)])

@@ -1,11 +1,11 @@
 """Uniform random shuffle of a table into shards of exactly equal row counts.
 
-A table is cut into blocks and the shards into cells.  How many rows each block
-sends to each cell is drawn first, from the distribution that a uniformly random
-permutation would give (a hypergeometric communication matrix).  Then every
-block puts its rows in random order and deals them out by its line of the
-matrix, and every cell puts what it got in random order again.  No task ever
-holds more than one block or one cell, and cell sizes are exact by design.
+A table is cut into blocks.  How many rows each block sends to each shard is drawn
+first, from the distribution that a uniformly random permutation would give (a
+hypergeometric communication matrix).  Then every block puts its rows in random order
+and deals them out by its line of the matrix, and every shard puts what it got in random
+order again, cut at random into parts that are ordered one by one.  No task ever holds
+more than a block or a part, and shard sizes are exact by design.
 
 The rows themselves are only touched by DataFrame expressions.
 """
@@ -22,7 +22,6 @@ from tripkit.llm.common import documents, saved
 
 SHARDS = 16
 ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 4_000  # beyond it blocks grow, so the matrix stays small enough for the driver
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
@@ -52,9 +51,9 @@ def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, taken: in
 
 
 def communication_matrix(rng: np.random.Generator, blocks: Sequence[int],
-                         cells: Sequence[int]) -> list[list[int]]:
-    """Rows sent from each block to each cell; lines sum to `blocks`, columns to `cells`."""
-    free, matrix = list(cells), []
+                         shards: Sequence[int]) -> list[list[int]]:
+    """Rows sent from each block to each shard; lines sum to `blocks`, columns to `shards`."""
+    free, matrix = list(shards), []
     for size in blocks:
         line, rest, left = [], sum(free), size
         for capacity in free:
@@ -83,31 +82,30 @@ def shuffle_into_shards(rows: DataFrame, identity: Sequence[str], shards: int =
     placed = saved(rows.select("*", F.monotonically_increasing_id().alias("_place"))
                    .withColumn("_mark", F.xxhash64(F.lit(seed), *identity, "_place")), "shuffle-rows")
     total = placed.count()
-    n_blocks = min(MAX_BLOCKS, max(shards, -(-total // rows_per_block)))
+    n_blocks = max(shards, -(-total // rows_per_block))
     placed = placed.withColumn("_block", F.pmod("_mark", F.lit(n_blocks)).cast("int"))
     counts = {r["_block"]: r["count"] for r in placed.groupBy("_block").count().collect()}
-    per_shard = -(-n_blocks // shards)
-    cells = [(shard, start, size)
-             for shard, in_shard in enumerate(even_parts(total, shards))
-             for start, size in _starts(even_parts(in_shard, per_shard))]
     matrix = communication_matrix(np.random.default_rng(seed), [counts.get(b, 0) for b in range(n_blocks)],
-                                  [size for _, _, size in cells])
-    # Line by line: the place in the block's order at which each cell's share begins.
-    borders = [(b, int(start), cell) for b, line in enumerate(matrix)
-               for cell, (start, n) in enumerate(_starts(line)) if n]
+                                  even_parts(total, shards))
+    # Line by line: the place in the block's order at which each shard's share begins.
+    borders = [(b, int(start), shard) for b, line in enumerate(matrix)
+               for shard, (start, n) in enumerate(_starts(line)) if n]
     in_block = Window.partitionBy("_block")
     dealt = placed.withColumn("_rank", F.row_number().over(in_block.orderBy(F.xxhash64(F.lit(1), "_mark"), "_place")) - 1)
-    border_rows = spark.createDataFrame(borders, "_block int, _rank int, _cell int")
+    border_rows = spark.createDataFrame(borders, "_block int, _rank int, _shard int")
     dealt = (dealt.unionByName(border_rows, allowMissingColumns=True)
-             .withColumn("_to", F.last("_cell", ignorenulls=True).over(
-                 in_block.orderBy("_rank", F.col("_cell").isNull())))
-             .where("_cell IS NULL"))
-    cell_rows = spark.createDataFrame([(i, s, start) for i, (s, start, _) in enumerate(cells)],
-                                      "_to int, shard int, _start long")
-    order = Window.partitionBy("_to").orderBy(F.xxhash64(F.lit(2), "_mark"), "_place")
+             .withColumn("_to", F.last("_shard", ignorenulls=True).over(
+                 in_block.orderBy("_rank", F.col("_shard").isNull())))
+             .where("_shard IS NULL")
+             .withColumn("_part", F.pmod(F.xxhash64(F.lit(2), "_mark"), F.lit(-(-n_blocks // shards))).cast("int")))
+    dealt = saved(dealt.select(*rows.columns, "_mark", "_place", "_to", "_part"), "dealt-rows")
+    before = Window.partitionBy("_to").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("_to", "_part").count()  # about one row per block
+              .select("_to", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    order = Window.partitionBy("_to", "_part").orderBy(F.xxhash64(F.lit(3), "_mark"), "_place")
     return (dealt.withColumn("_at", F.row_number().over(order) - 1)
-            .join(F.broadcast(cell_rows), "_to")
-            .select(*rows.columns, "shard", (F.col("_start") + F.col("_at")).alias("slot")))
+            .join(F.broadcast(starts), ["_to", "_part"])
+            .select(*rows.columns, F.col("_to").alias("shard"), (F.col("_start") + F.col("_at")).alias("slot")))
 
 
 def _starts(sizes: Sequence[int]) -> list[tuple[int, int]]:
