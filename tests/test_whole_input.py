@@ -36,17 +36,13 @@ def test_a_truncated_page_fails_the_load(spark):
         page_records(read).collect()
 
 
-@pytest.mark.parametrize("code, missing", [(404, True), (503, False)])
-def test_only_a_page_that_is_not_found_ends_a_live_load(monkeypatch, code, missing):
+@pytest.mark.parametrize("code, status", [(404, "end"), (503, "failed")])
+def test_only_a_page_that_is_not_found_ends_a_live_load(monkeypatch, code, status):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, code, "refused", {}, io.BytesIO())
 
     monkeypatch.setattr(paged_api.urllib.request, "urlopen", refuse)
-    if missing:
-        assert paged_api.fetch_page("http://api.invalid/{page}", 1) is None
-    else:
-        with pytest.raises(urllib.error.HTTPError):
-            paged_api.fetch_page("http://api.invalid/{page}", 1)
+    assert paged_api.fetch_page("http://api.invalid/1") == (status, None, None, None)
 
 
 def test_zones_with_equal_revenue_are_ranked_by_name(spark):
