@@ -32,7 +32,7 @@ BUCKET_BYTES = 8 << 20
 
 LAYOUT = "block long, doc_ids array<long>, sizes array<int>, counts binary, places binary"
 BLOCK_WORDS = "block long, bucket int, words binary"
-BLOCK_IDS = "block long, bucket int, ids array<int>, lengths array<int>"
+BLOCK_IDS = "block long, bucket int, ids binary, lengths binary"
 ENCODED = "doc_id long, ids array<int>, decoded string"
 
 
@@ -139,12 +139,13 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
         table = pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
         found = [table.take(pa.array(a, pa.int32())) for a in at]
         return pa.table({"block": rows["block"], "bucket": rows["bucket"],
-                         "ids": pa.array([f.flatten() for f in found], pa.list_(pa.int32())),
-                         "lengths": pa.array([f.value_lengths() for f in found], pa.list_(pa.int32()))})
+                         "ids": pa.array([pack(f.flatten().to_numpy()) for f in found], pa.binary()),
+                         "lengths": pa.array([pack(f.value_lengths().to_numpy()) for f in found], pa.binary())})
 
     def put_back(blocks: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("bucket")
-        ids, lengths = (words[c].combine_chunks().flatten().to_numpy() for c in ("ids", "lengths"))
+        ids, lengths = (np.concatenate([np.empty(0, np.uint32), *[unpack(x.as_py()) for x in words[c]]])
+                        for c in ("ids", "lengths"))
         layout = {name: blocks[name][0].as_py() for name in ("counts", "places")}
         counts, places = unpack(layout["counts"]), np.cumsum(unpack(layout["places"]), dtype=np.uint32)
         if blocks.num_rows != 1 or len(counts) != len(lengths):
@@ -154,7 +155,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
         long = lengths[at].astype(np.int64)
         ends = np.cumsum(long)
         starts = np.cumsum(lengths, dtype=np.int64) - lengths
-        tokens = ids[np.repeat(starts[at] - ends + long, long) + np.arange(ends[-1] if len(ends) else 0)]
+        tokens = ids.astype(np.int32)[np.repeat(starts[at] - ends + long, long) + np.arange(ends[-1] if len(ends) else 0)]
         doc_ends = np.append(0, ends)[np.cumsum(np.append(0, blocks["sizes"].combine_chunks().flatten().to_numpy()))]
         doc_ends = pa.array(doc_ends.astype(np.int32))
         pieces = piece_table(shared.value).take(pa.array(tokens))
