@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tripkit.llm.common import batch, documents
 
 VOCABULARY = "word_bpe_49k.json"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
 
 LAYOUT = "block long, doc_ids array<long>, sizes array<int>, counts binary, places binary"
