@@ -77,6 +77,34 @@ def test_sessions_do_not_depend_on_delivery_order_or_restarts(spark):
     assert got == [tuple(e) for e in expected]
 
 
+def test_late_rides_do_not_depend_on_how_many_hours_a_batch_holds(spark):
+    # Made-up rides: (broker hour, pickup minute after 10:00, zone); the watermark trails the latest pickup by 10 minutes.
+    rides_sent = [(10, 1, 7), (10, 58, 7), (11, 2, 7), (11, 46, 7), (11, 56, None), (12, 47, 7), (12, 44, 8), (12, 118, 7), (13, 58, 7), (13, 117, 7)]
+    start = dt.datetime(2024, 10, 1, 10, 0)
+    rows = [(0, i, dt.datetime(2024, 10, 1, hour, 30), json.dumps({"lpep_pickup_datetime": str(start + dt.timedelta(minutes=m)), "pulocationid": zone}))
+            for i, (hour, m, zone) in enumerate(rides_sent)]
+    expected = {}
+    for hour, m, zone in rides_sent:
+        mark = max((other for h, other, _ in rides_sent if h < hour), default=-1000) - 10
+        counts = expected.setdefault((m // 5 * 5, zone), [0, 0])
+        counts[m // 5 * 5 + 5 <= mark] += 1
+    expected = {key: counts for key, counts in expected.items() if key[1] is not None}
+    assert sum(late for _, late in expected.values()) == 3
+    run = new_run_dir(spark, "test_late_rides")
+    topic = f"{run}/topic.parquet"
+    spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_time timestamp, value string").write.parquet(topic)
+    for name, ends in (("whole", (10,)), ("uneven", (3, 9, 10))):
+        sink = ride_streams.KeyedSink(spark, f"{run}/{name}/sink", ride_streams.ZONE_WINDOW_SCHEMA, ["window_start", "pulocationid"])
+        counts = ride_streams.BoundedZoneCounts(spark, f"{run}/{name}/state", sink, "5 minutes", "10 minutes")
+        counts.run(stream_log(spark, topic, [{"0": end} for end in ends]), f"{run}/{name}/checkpoint")
+        got = {}
+        for row in sink.read().collect():
+            got[(row.window_start - start).seconds // 60, row.pulocationid] = [row.num_trips, 0]
+        for row in counts.late_rides().where("pulocationid IS NOT NULL").collect():
+            got.setdefault(((row.window_start - start).seconds // 60, row.pulocationid), [0, 0])[1] += 1
+        assert got == expected, name
+
+
 def test_redeliveries_are_found_within_their_reach_only(spark):
     values = ["a", "b", "a", "c", "d", "e", "a", None, "a", "f"]  # made up
     topic = spark.createDataFrame([(p, i, v) for p in (0, 1) for i, v in enumerate(values)], "topic_partition int, msg_offset long, value string")
