@@ -79,6 +79,30 @@ def test_a_candidate_group_in_several_parts_keeps_its_links(spark, docs, monkeyp
     assert links() == whole
 
 
+def test_texts_with_one_passage_in_common_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    salad = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    passage = salad(70)
+    texts = [f"{salad(40)} {passage} {salad(40)}" for _ in range(150)]  # made-up words
+    texts += [texts[3].replace(texts[3][:6], "other"), texts[90] + " end"]
+    compared, compare = [], near_duplicates.with_enough_matches
+    monkeypatch.setattr(near_duplicates, "with_enough_matches",
+                        lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i for i in range(150)} | {150: 3, 151: 90}
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_links_within_a_crowd_are_found(docs, monkeypatch):
+    how = near_duplicates.Similarity(shingle=2)
+    links = lambda: sorted(map(tuple, near_duplicates.near_duplicate_groups(docs, how).select("doc_id", "component_id").collect()))
+    few = links()
+    # Without first meetings every link has to be found among the classes that are still apart.
+    monkeypatch.setattr(near_duplicates, "_first_meetings", lambda postings: postings.select("id", "id").toDF("a", "b").limit(0))
+    monkeypatch.setattr(near_duplicates, "CROWD", 0)
+    assert links() == few
+
+
 def test_repeated_rows_and_copies_without_id_survive_deduplication_once(spark):
     rng = random.Random(6)
     salad = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 8))) for _ in range(80))

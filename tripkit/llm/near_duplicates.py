@@ -10,8 +10,9 @@ enough must share one of them.  Frequent values are skipped that way.
 Texts with equal sets are one class from the start.  Every class first meets the
 leaders of its postings; what matches then counts as one candidate group, and
 only classes that are still apart are compared with each other.  A large group
-of near copies so costs one comparison per member, not one per pair.  Within the
-candidate groups links are confirmed on the full sets.
+of near copies so costs one comparison per member, not one per pair.  Classes that
+meet in a crowd and are still apart must share one of their rarest shingles as well.
+Within the candidate groups links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.common import batch, documents, saved
@@ -30,6 +31,7 @@ from tripkit.llm.components import connected_components
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 GROUP_DOCS = 1000
+CROWD = 32  # classes under one value
 MATRIX_CELLS = 1 << 22
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -99,15 +101,25 @@ def _coordinate_values(part: pa.RecordBatch, coordinates: int) -> np.ndarray:
     return values.astype(np.uint64) | (np.arange(coordinates, dtype=np.uint64) << np.uint64(32))
 
 
-def post_rare_values(classes: DataFrame, how: Similarity) -> DataFrame:
-    """(value, id, company): every class under the rarest of its coordinate-value pairs.
+def post_rarest(values: DataFrame, needed: Column, *owner: str) -> DataFrame:
+    """(value, id, company): every `id` under the rarest of its values.
 
-    Two signatures that agree in `matches` coordinates share one of their
-    `coordinates - matches + 1` rarest values, so the others are skipped.  Values
-    that only one class has take their places in that prefix but need no posting.
-    `company` counts how often the class's values occur; among copies the one
+    Two owners that share `needed` values or more share one of those that are left
+    when all but `needed - 1` are taken, rarest first, so the others are skipped.  Values
+    that only one owner has take their places in that prefix but need no posting.
+    `company` counts how often the owner's values occur; among copies the one
     nearest to all others has most.
     """
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (values.join(shared, "value").groupBy("id", *owner)
+              .agg(F.sum("n").alias("company"), F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values")))
+    places = F.greatest(F.lit(0), F.size("values") - (needed - 1))
+    return (ranked.select("id", "company", F.explode(F.slice("values", F.lit(1), places)).alias("posted"))
+            .select("posted.value", "id", "company"))
+
+
+def post_rare_values(classes: DataFrame, how: Similarity) -> DataFrame:
+    """(value, id, company): every class under the rarest of its coordinate-value pairs."""
 
     def spread(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -115,12 +127,31 @@ def post_rare_values(classes: DataFrame, how: Similarity) -> DataFrame:
             yield batch(value=values.ravel().astype(np.int64), id=np.repeat(part["id"].to_numpy(), how.coordinates))
 
     values = classes.select("id", "signature").mapInArrow(spread, "value long, id long")
-    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = (values.join(shared, "value").groupBy("id")
-              .agg(F.sum("n").alias("company"), F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values")))
-    places = F.greatest(F.lit(0), F.size("values") - (how.matches - 1))
-    return (ranked.select("id", "company", F.explode(F.slice("values", F.lit(1), places)).alias("posted"))
-            .select("posted.value", "id", "company"))
+    return post_rarest(values, F.lit(how.matches))
+
+
+def post_rare_shingles(docs: DataFrame, how: Similarity) -> DataFrame:
+    """(value, id, company): every text under the rarest of its shingles.
+
+    Linked texts share `percent` of either set at least.  Whole sets tell texts with
+    much in common apart far better than signatures do.
+    """
+
+    def spread(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for start in range(0, part.num_rows, 512):
+                few = part.slice(start, 512)
+                sets = [shingle_set(t, how.shingle) for t in few["text"].to_pylist()]
+                sizes = np.array([len(s) for s in sets])
+                contents = np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).astype(np.int64)
+                yield batch(value=np.concatenate(sets).astype(np.int64), id=np.repeat(few["doc_id"].to_numpy(), sizes),
+                            content=np.repeat(contents, sizes),
+                            needed=np.repeat(-(-how.percent * sizes // 100), sizes).astype(np.int32))
+
+    # Rows that repeat a doc_id may hold different texts.
+    values = docs.select("doc_id", "text").distinct().mapInArrow(
+        spread, "value long, id long, content long, needed int")
+    return post_rarest(values, F.col("needed"), "content", "needed")
 
 
 def with_enough_matches(pairs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
@@ -208,23 +239,45 @@ def _first_meetings(postings: DataFrame) -> DataFrame:
             .select("a", (-F.col("best.b")).alias("b")))
 
 
-def _still_apart(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a posting but no component.
+def _meeting_others(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """(value, id, component, main, classes) under the values that several components share.
 
-    Under each value the component with most members meets the others only from
-    their side, so its members are never paired with each other.
+    `main` is the component with most members there, `classes` the number of all of them.
     """
     known = components.select(F.col("node").alias("id"), "component")
     labelled = postings.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     per_value = (labelled.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
-                 .agg(F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main"))
+                 .agg(F.count("*").alias("parts"), F.sum("n").alias("classes"),
+                      F.max(F.struct("n", "component"))["component"].alias("main"))
                  .where("parts > 1"))
-    open_ = labelled.join(per_value, "value").select("value", "id", "component", "main")
-    others = open_.where("component <> main").select("value", F.col("id").alias("x"), F.col("component").alias("c"))
-    return (others.join(open_, "value").where("component <> c AND (component = main OR id < x)")
+    return labelled.join(per_value, "value").select("value", "id", "component", "main", "classes")
+
+
+def _pairs_apart(meeting: DataFrame) -> DataFrame:
+    """Pairs that share a posting but no component.
+
+    Under each value the main component meets the others only from their side, so
+    its members are never paired with each other.
+    """
+    others = meeting.where("component <> main").select("value", F.col("id").alias("x"), F.col("component").alias("c"))
+    return (others.join(meeting, "value").where("component <> c AND (component = main OR id < x)")
             .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct())
 
 
+def _still_apart(docs: DataFrame, postings: DataFrame, components: DataFrame, how: Similarity) -> DataFrame:
+    """Pairs of different components that may be linked.
+
+    Under a value with few classes all of them meet.  Those that meet in a crowd are
+    posted again by their shingles, since most of a crowd has one passage in common and
+    is not linked.
+    """
+    meeting = saved(_meeting_others(postings, components), "meeting-classes")
+    crowd = meeting.where(F.col("classes") > CROWD).select(F.col("id").alias("doc_id")).distinct()
+    shingles = saved(post_rare_shingles(docs.join(crowd, "doc_id", "left_semi"), how), "shingle-postings")
+    return (_pairs_apart(meeting.where(F.col("classes") <= CROWD))
+            .unionByName(_pairs_apart(_meeting_others(shingles, components))).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs`.
 
@@ -238,7 +291,7 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
     postings = saved(post_rare_values(classes, how), "postings")
     signatures = classes.select("id", "signature")
     near = saved(with_enough_matches(_first_meetings(postings), signatures, how), "first-candidates")
-    apart = _still_apart(postings, connected_components(near))
+    apart = _still_apart(docs, postings, connected_components(near), how)
     near = near.unionByName(saved(with_enough_matches(apart, signatures, how), "further-candidates"))
     links = confirmed_links(docs, connected_components(near), how)
     components = connected_components(links).select(F.col("node").alias("id"), "component")
