@@ -82,14 +82,14 @@ def test_a_candidate_group_in_several_parts_keeps_its_links(spark, docs, monkeyp
 def test_texts_with_one_passage_in_common_are_not_all_compared(spark, monkeypatch):
     rng = random.Random(8)
     salad = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
-    passage = salad(70)
-    texts = [f"{salad(40)} {passage} {salad(40)}" for _ in range(150)]  # made-up words
+    passage = salad(95)
+    texts = [f"{salad(28)} {passage} {salad(28)}" for _ in range(300)]  # made-up words
     texts += [texts[3].replace(texts[3][:6], "other"), texts[90] + " end"]
     compared, compare = [], near_duplicates.with_enough_matches
     monkeypatch.setattr(near_duplicates, "with_enough_matches",
                         lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i for i in range(150)} | {150: 3, 151: 90}
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i for i in range(300)} | {300: 3, 301: 90}
     assert sum(compared) < 10 * len(texts)
 
 
