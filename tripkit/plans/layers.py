monthly_schedule_gaps: read only what each month's run needs

Symptom: Six monthly runs read 55.5 million rows for an input of 2.6 million, because every run went through all landed files, the whole raw table and the whole staged table again.
Evidence: On 0.06 GB the query wrote and read 809 MB of shuffle and took 1,588 CPU seconds a GB; rows read grew with the square of the number of months.
Fix: A run scans only month files with a new download, the raw table is appended by pickup month, and the report and the checks read the days that the run has just replaced. Every staged row is still checked, by the run that wrote it; repeated keys share a pickup time, so they never span two runs. A failed check is therefore logged once, no longer again by each later run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 1004 s, shuffle 8.09 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 3.84 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4727 -> 3560 s, shuffle 47.73 -> 38.74 GB, spill 0.23 -> 0.23 GB, read 61.94 -> 22.14 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1162 -> 961 s, shuffle 8.12 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 3.83 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -94,8 +94,23 @@ def ingest_raw_trips(spark: SparkSession, tables_dir: str, raw_path: str,
     return {"missing_files": missing, "rows_per_file": counts}
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return read_parquet_table(spark, raw_path, RAW_TRIP_SCHEMA)
+def append_by_pickup_month(rows: DataFrame, raw_path: str, start: str, end: str) -> None:
+    """Append raw rows so that each pickup month in [start, end) can be read by itself.
+
+    Pickups outside that range, often odd dates, share one folder per file.
+    """
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    pickup = F.coalesce("tpep_pickup_datetime", "lpep_pickup_datetime")
+    month = F.when((pickup >= lo) & (pickup < hi), F.trunc(F.to_date(pickup), "month"))
+    append_rows(rows.withColumn("pickup_month", month), raw_path, [*RAW_PARTITIONS, "pickup_month"])
+
+
+def read_raw(spark: SparkSession, raw_path: str, pickup_month: dt.date | None = None) -> DataFrame:
+    """The raw table, or one pickup month of a table filled by `append_by_pickup_month`."""
+    if pickup_month is None:
+        return read_parquet_table(spark, raw_path, RAW_TRIP_SCHEMA)
+    schema = T.StructType(RAW_TRIP_SCHEMA.fields + [T.StructField("pickup_month", T.DateType())])
+    return read_parquet_table(spark, raw_path, schema).where(F.col("pickup_month") == F.lit(pickup_month)).drop("pickup_month")
 
 
 # ------------------------------------------------------------ staged layer

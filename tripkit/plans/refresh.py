@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.functions.time import ntz_literal
 from tripkit.operators.dedup import newest_first
 from tripkit.operators.lookup import with_payment_name
 from tripkit.operators.tables import IntervalTable, append_rows
@@ -60,9 +61,13 @@ class Layers:
     def summarize(self, staged: DataFrame, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
         return layers.daily_trip_report(staged, start, end).withColumn("trip_period", F.col("trip_date"))
 
-    def check(self) -> None:
-        """Log every declared check that the staged or report table fails."""
-        results = layers.run_staging_checks(self.staged.read()).unionByName(layers.run_report_checks(self.report.read()))
+    def check(self, days: list[dt.date] | None = None) -> None:
+        """Log every declared check that the staged or report table fails, or that its rows of `days` fail.
+
+        Each check counts single rows or repeats of a key that holds the day, so days can be checked apart.
+        """
+        staged, report = (table.read() if days is None else _rows_of(table, days) for table in (self.staged, self.report))
+        results = layers.run_staging_checks(staged).unionByName(layers.run_report_checks(report))
         for row in results.where(~F.col("passed")).collect():
             log.warning("check failed: %s %s: %d", row.column_name, row.check_name, row.violations)
 
@@ -185,21 +190,26 @@ def monthly_schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose trips differ between month-by-month runs and a rebuild from all downloads.
 
     Each month's run, on the 10th of the next month, appends the downloads that have
-    arrived, then stages and reports its own month only.
+    arrived, then stages, reports and checks its own month only.
     """
     run = LayerRun(spark, "monthly_schedule_gaps")
     tables = Layers(spark, tables_dir, run)
     rows, _ = layers.raw_rows(spark, tables_dir, RAW_START, RAW_END)
+    # One row per download; naming the files that have arrived keeps a run's scan off all others.
+    downloads = rows.where(F.col("extracted_at").isNotNull()).select("source_file", "extracted_at").distinct().collect()
     before = None
     for month in range(1, 7):
-        start, end = (dt.date(2024, m, 1) for m in (month, month + 1))
-        moment = F.lit(f"{end.replace(day=10)} 00:00:00").cast("timestamp_ntz")
-        arrived = rows.where(F.col("extracted_at") < moment)
-        append_rows(arrived if before is None else arrived.where(F.col("extracted_at") >= before), run.raw_path, layers.RAW_PARTITIONS)
+        start, end = (dt.datetime(2024, m, 1) for m in (month, month + 1))
+        moment = end.replace(day=10)
+        files = {d.source_file for d in downloads if d.extracted_at < moment and (before is None or d.extracted_at >= before)}
+        arrived = rows.where(F.col("source_file").isin(files) & (F.col("extracted_at") < ntz_literal(moment)))
+        if before is not None:
+            arrived = arrived.where(F.col("extracted_at") >= ntz_literal(before))
         before = moment
-        raw = layers.read_raw(spark, run.raw_path)
-        times = [dt.datetime.combine(day, dt.time()) for day in (start, end)]
-        tables.staged.replace_interval(tables.stage(raw, f"{start} 00:00:00", f"{end} 00:00:00"), *times)
-        tables.report.replace_interval(tables.summarize(tables.staged.read(), str(start), str(end)), *times)
-        tables.check()
+        layers.append_by_pickup_month(arrived, run.raw_path, STAGE_START, STAGE_END)
+        raw = layers.read_raw(spark, run.raw_path, start.date())
+        tables.staged.replace_interval(tables.stage(raw, str(start), str(end)), start, end)
+        days = [start.date() + dt.timedelta(days=n) for n in range((end - start).days)]
+        tables.report.replace_interval(tables.summarize(_rows_of(tables.staged, days), str(start), str(end)), start, end)
+        tables.check(days)
     return staged_differences(tables.staged.read(), layers.stage_trips(rows, tables.payments, STAGE_START, STAGE_END))
