@@ -84,3 +84,25 @@ def test_days_are_checked_by_themselves(spark, sf0001, caplog):
     each = [failed([dt.date(2024, 1, day)]) for day in (1, 2, 3)]
     assert each == [[], [("unique", 1)], [("not_null", 1)]]
     assert failed(None) == sorted(each[1] + each[2])
+
+
+def test_rows_written_aside_show_only_where_they_are_published(spark, sf0001):
+    table = refresh.Layers(spark, sf0001, LayerRun(spark, "test_aside")).report
+
+    def rows(trips):
+        # Made-up report rows, one per (day, total_trips).
+        days = spark.createDataFrame([(dt.date(2024, 1, day), n) for day, n in trips], "trip_date date, total_trips long")
+        return days.select(*[F.col("trip_date" if f.name == "trip_period" else f.name) if f.name in ("trip_date", "trip_period", "total_trips")
+                             else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]).toDF(*table.schema.fieldNames())
+
+    def shown():
+        return sorted((r.trip_date.day, r.total_trips) for r in table.read().collect())
+
+    table.replace_periods(rows([(1, 10), (2, 20), (3, 30)]), [])
+    folder = table.write_aside(rows([(1, 11), (1, 12), (2, 21), (5, 51)]))
+    assert shown() == [(1, 10), (2, 20), (3, 30)]
+    assert table.read_aside(folder).count() == 4
+    table.publish(folder, [dt.date(2024, 1, day) for day in (1, 3, 4, 5)])
+    assert shown() == [(1, 11), (1, 12), (2, 20), (5, 51)]
+    table.replace_periods(rows([]), [dt.date(2024, 1, 1)])
+    assert shown() == [(2, 20), (5, 51)]

@@ -92,17 +92,15 @@ def refresh_after_append(tables: Layers, appended: DataFrame) -> DataFrame:
     touched = appended.select(pickup_of(appended).alias("pickup")).where((F.col("pickup") >= lo) & (F.col("pickup") < hi))
     days = _days(touched.select(F.to_date("pickup").alias("day")), "day")
     raw = layers.read_raw(tables.spark, tables.run.raw_path)
-    path = tables.run.path("restaged")
-    tables.stage(raw.where(F.to_date(pickup_of(raw)).isin(days))).write.parquet(path)
-    restaged = tables.spark.read.schema(tables.staged.schema).parquet(path)
+    restaged = tables.staged.write_aside(tables.stage(raw.where(F.to_date(pickup_of(raw)).isin(days))))
     groups_path = tables.run.path("changed_groups")
-    changed_groups(_rows_of(tables.staged, days), restaged).write.parquet(groups_path)
+    changed_groups(_rows_of(tables.staged, days), tables.staged.read_aside(restaged)).write.parquet(groups_path)
     groups = tables.spark.read.parquet(groups_path)
     changed = _days(groups, "trip_date")
     old_path = tables.run.path("old_report")
     _rows_of(tables.report, changed).write.parquet(old_path)
     old = tables.spark.read.schema(tables.report.schema).parquet(old_path)
-    tables.staged.replace_periods(restaged.where(F.col("pickup_period").isin(changed)), changed)
+    tables.staged.publish(restaged, changed)
     tables.report.replace_periods(tables.summarize(_rows_of(tables.staged, changed)), changed)
 
     def totals(report: DataFrame, state: str) -> DataFrame:
