@@ -41,6 +41,17 @@ def test_stream_stop_and_restart_gives_the_batch_aggregate(spark, sf001):
     assert sorted(sink.read().collect()) == sorted(batch.collect())
 
 
+def test_zone_counts_parse_each_message_once(spark):
+    # Made-up messages: a time of no use, a zone that is no whole number, a missing zone, an object cut short.
+    values = ['{"lpep_pickup_datetime":"2024-10-01 10:01:00","pulocationid":7}', '{"lpep_pickup_datetime":"2024-10-01 10:04:59","pulocationid":7.0}',
+              '{"lpep_pickup_datetime":"noon","pulocationid":7}', '{"lpep_pickup_datetime":"2024-10-01 10:01:00","pulocationid":7.5}',
+              '{"lpep_pickup_datetime":"2024-10-01 10:01:00"}', '{"lpep_pickup_datetime":"2024-10-01 10:01:00","pulocationid":7', None]
+    messages = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "topic_partition int, msg_offset long, value string")
+    counts = ride_streams.zone_window_counts(rides.decode(messages.repartition(2)), "5 minutes")
+    assert [(r.window_start.minute, r.pulocationid, r.num_trips) for r in counts.collect()] == [(0, 7, 2)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_upsert_of_a_replayed_batch_changes_nothing(spark, sf001):
     run = new_run_dir(spark, "test_replay")
     sink = ride_streams.KeyedSink(spark, f"{run}/sink", ride_streams.TIP_WINDOW_SCHEMA, ["window_start"])
